@@ -34,9 +34,10 @@ def norm(value, places: int = 4):
     if isinstance(value, (Decimal, float)):
         if isinstance(value, float) and value != value:
             return "nan"
-        return f"{round(float(value), places):.{places}f}"
+        rounded = round(float(value), places)
+        return f"{(rounded if rounded != 0 else 0.0):.{places}f}"
     if isinstance(value, int):
-        return f"{value:.{places}f}"
+        return f"{float(value):.{places}f}"
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

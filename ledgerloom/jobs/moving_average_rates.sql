@@ -7,7 +7,7 @@ WITH w AS (
               ELSE DATE '2025-06-30' - to_days(avg_period) END AS DATE) AS start_date
   FROM ftp_model_rule
 )
-SELECT w.id, w.start_date, round(avg(r.rate), 6) AS avg_rate, count(r.rate) AS rate_count
+SELECT w.id, w.start_date, CASE WHEN count(r.rate) > 0 THEN CAST(sign(CAST(CAST(sum(r.rate) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * ((abs(CAST(CAST(sum(r.rate) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)) * 2 + count(r.rate)) // (2 * count(r.rate))) AS DECIMAL(38,0)) * 0.000001 END AS avg_rate, count(r.rate) AS rate_count
 FROM w LEFT JOIN ref_interest_rate r
   ON r.status = 'APPROVED' AND r.interest_rate_code = w.rate_code AND r.term = w.term
  AND r.term_mult = w.term_mult AND r.effective_date BETWEEN w.start_date AND DATE '2025-06-30'

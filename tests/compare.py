@@ -10,7 +10,7 @@ import datetime as dt
 import glob
 import os
 from collections import Counter
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import duckdb
 
@@ -34,10 +34,14 @@ def norm(value, places: int = 4):
     if isinstance(value, (Decimal, float)):
         if isinstance(value, float) and value != value:
             return "nan"
-        rounded = round(float(value), places)
-        return f"{(rounded if rounded != 0 else 0.0):.{places}f}"
+        exact = value if isinstance(value, Decimal) else Decimal(repr(value))
+        if not exact.is_finite():
+            return str(exact)
+        six = exact.quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+        out = six.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+        return format(out if out != 0 else abs(out), "f")
     if isinstance(value, int):
-        return f"{float(value):.{places}f}"
+        return format(Decimal(value).quantize(Decimal(1).scaleb(-places)), "f")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -294,31 +294,48 @@ def _share(amount: Column, ratio: Column) -> Column:
     return F.round(amount * ratio, 6).cast(MONEY)
 
 
+def entry_inputs(rule: AllocationRule) -> list[Column]:
+    """Per joined row, computed once: resolved output dimensions and every debit share.
+
+    The generator that follows only references these columns, so each
+    decimal product is evaluated once per row, not once per entry.
+    """
+    dims = resolved_dims(rule)
+    cols = [dims[side][n].alias(f"_{side[0].lower()}_{n}") for side in ("DEBIT", "CREDIT") for n in DIM_NAMES]
+    cols += [_text(F.col(c)).alias(f"_o_{n}") for n, c in
+             (("account", "_acct"), ("customer", "_cust"), ("product", "_prod"), ("org", "_org"))]
+    ratio = F.col("_l_ratio")
+    zero = F.lit(0).cast(MONEY)
+    if rule.elements:
+        for i in range(len(rule.elements)):
+            amount = F.coalesce(F.col(f"_e{i}"), zero)
+            cols += [amount.alias(f"_a{i}"), _share(amount, ratio).alias(f"_db{i}")]
+    else:
+        income = F.coalesce(F.col("_inc"), zero)
+        cols += [F.col("_bal").alias("_a0"), income.alias("_i0"),
+                 _share(F.col("_bal"), ratio).alias("_db0"), _share(income, ratio).alias("_di0")]
+    return cols
+
+
 def entry_array(rule: AllocationRule) -> Column:
     """Array of entry structs for one joined row: matched entries or orphan entries."""
-    dims = resolved_dims(rule)
-    own = {"account": _text(F.col("_acct")), "customer": _text(F.col("_cust")),
-           "product": _text(F.col("_prod")), "org": _text(F.col("_org"))}
+    side = {s: {n: F.col(f"_{s[0].lower()}_{n}") for n in DIM_NAMES} for s in ("DEBIT", "CREDIT")}
+    own = {n: F.col(f"_o_{n}") for n in DIM_NAMES}
     ratio = F.col("_l_ratio")
     zero = F.lit(0).cast(MONEY)
     one = F.lit(1).cast(RATIO)
     if rule.elements:
-        parts = [(F.lit(label), F.coalesce(F.col(f"_e{i}"), zero), None)
+        parts = [(F.lit(label), F.col(f"_a{i}"), F.col(f"_db{i}"), zero, zero, zero)
                  for i, (label, _) in enumerate(rule.elements)]
     else:
-        parts = [(F.col("_elem"), F.col("_bal"), F.coalesce(F.col("_inc"), zero))]
+        parts = [(F.col("_elem"), F.col("_a0"), F.col("_db0"), F.col("_di0"), F.col("_i0"), None)]
     matched, orphans = [], []
-    for element, amount, income in parts:
-        debit_bal = _share(amount, ratio)
-        debit_inc = _share(income, ratio) if income is not None else zero
+    for element, amount, debit_bal, debit_inc, income, _ in parts:
         if rule.entry_mode in ("BOTH", "DEBIT_ONLY"):
-            matched.append(_entry("DEBIT", element, dims["DEBIT"], amount, debit_bal, debit_inc,
-                                  ratio, False))
+            matched.append(_entry("DEBIT", element, side["DEBIT"], amount, debit_bal, debit_inc, ratio, False))
         if rule.entry_mode in ("BOTH", "CREDIT_ONLY"):
-            matched.append(_entry("CREDIT", element, dims["CREDIT"], amount, -debit_bal, -debit_inc,
-                                  ratio, False))
-        orphans.append(_entry("DEBIT", element, own, amount, amount,
-                              income if income is not None else zero, one, True))
+            matched.append(_entry("CREDIT", element, side["CREDIT"], amount, -debit_bal, -debit_inc, ratio, False))
+        orphans.append(_entry("DEBIT", element, own, amount, amount, income, one, True))
     return F.when(F.col("_hit").isNotNull(), F.array(*matched)).otherwise(F.array(*orphans))
 
 
@@ -350,6 +367,7 @@ def shred(rule: AllocationRule, source: DataFrame, lookup: DataFrame | None = No
     lkp = prepare_lookup(rule, lookup, as_of) if rule.method != "STATIC" else None
     joined = match_source(rule, src, lkp, limits)
     txn = [F.coalesce(F.col("_txn"), F.lit("")).alias("transaction_number")] if layout.transaction else []
+    joined = joined.select("_as_of", "_org", "_txn", "_elem", "_hit", "_l_ratio", *entry_inputs(rule))
     out = joined.select(
         F.col("_as_of").alias("as_of_date"),
         F.lit(rule.rule_id).alias("allocation_id"),

@@ -58,12 +58,13 @@ def rule_windows(rules: DataFrame, product_dates: DataFrame) -> DataFrame:
                                                      F.col("avg_period_mult"))))
 
 
-def window_rates(windows: DataFrame, rates: DataFrame,
-                 limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+def window_rates(windows: DataFrame, rates: DataFrame, limits: JoinLimits = DEFAULT_LIMITS,
+                 carry: tuple[str, ...] = ()) -> DataFrame:
     """Mean approved rate per (rule, as_of_date) window, half-up to 6 places.
 
     Keeps windows without rates (avg_rate null, rate_count 0).  Repeated
-    curve rows each count.
+    curve rows each count.  ``carry`` names window columns kept in the
+    result (they are functions of the rule).
     """
     curve = (rates.where(F.col("status") == "APPROVED")
              .select(F.col("interest_rate_code").alias("_c"), F.col("term").alias("_t"),
@@ -75,7 +76,7 @@ def window_rates(windows: DataFrame, rates: DataFrame,
 
     joined = lookup_join(windows, curve, [("rate_code", "_c"), ("term", "_t"), ("term_mult", "_m")],
                          how="left", extra=in_window, limits=limits)
-    return (joined.groupBy("id", "as_of_date", "start_date")
+    return (joined.groupBy("id", "as_of_date", "start_date", *carry)
             .agg(F.round(F.avg("_r"), 6).cast(MONEY).alias("avg_rate"),
                  F.count("_r").alias("rate_count")))
 
@@ -84,10 +85,8 @@ def product_rates(rules: DataFrame, rates: DataFrame, product_dates: DataFrame,
                   limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
     """One row per (product_code, as_of_date) with the four component rates."""
     windows = rule_windows(rules, product_dates)
-    averaged = window_rates(windows, rates, limits)
-    keyed = windows.select("id", "as_of_date", "product_code", "component").join(
-        averaged, ["id", "as_of_date"])
-    return keyed.groupBy("product_code", "as_of_date").agg(
+    averaged = window_rates(windows, rates, limits, carry=("product_code", "component"))
+    return averaged.groupBy("product_code", "as_of_date").agg(
         *[F.max(F.when(F.col("component") == comp, F.col("avg_rate"))).alias(f"_rate_{comp}")
           for comp, _, _ in COMPONENT_COLUMNS],
         F.lit(True).alias("_priced"))

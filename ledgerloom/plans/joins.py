@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 @dataclass(frozen=True)
 class JoinLimits:
     broadcast_rows: int = 2_000_000     # largest lookup that is broadcast
-    hot_key_rows: int = 1_000_000       # source rows per key that count as hot
+    hot_key_rows: int = 1_000_000       # source rows per key that count as hot, and rows per salt bucket
     max_hot_keys: int = 10_000          # hot keys salted explicitly (rest: AQE skew join)
-    salt_buckets: int = 64              # buckets per hot key
+    salt_buckets: int = 100_000         # most buckets one hot key is split into
 
 
 DEFAULT_LIMITS = JoinLimits()
@@ -59,25 +59,26 @@ def _salted_join(source, lookup, pairs, how, extra, limits):
     src_keys = [s for s, _ in pairs]
     lkp_keys = [k for _, k in pairs]
     # Exact per-key counts with map-side partial aggregation; only the top
-    # keys above the threshold come back, so the hot list is bounded.
+    # keys above the threshold come back, so the hot list is bounded
+    # (max_hot_keys rows) and safe to broadcast.  A hot key is split into
+    # about one bucket per hot_key_rows source rows.
     hot = (source.groupBy(*src_keys).count()
            .where(F.col("count") >= limits.hot_key_rows)
            .orderBy(F.col("count").desc())
            .limit(limits.max_hot_keys)
-           .select(*src_keys, F.lit(True).alias("_hot")))
-    buckets = limits.salt_buckets
+           .select(*src_keys, F.least(F.ceil(F.col("count") / limits.hot_key_rows),
+                                      F.lit(limits.salt_buckets)).cast("int").alias("_buckets")))
     row_hash = F.xxhash64(*[F.col(c) for c in source.columns])
     salted_src = (source.join(F.broadcast(hot), src_keys, "left")
-                  .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets)))
+                  .withColumn("_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
                               .otherwise(F.lit(0)))
-                  .drop("_hot"))
-    hot_l = hot.select(*[F.col(s).alias(k) for s, k in pairs], "_hot")
+                  .drop("_buckets"))
+    hot_l = hot.select(*[F.col(s).alias(k) for s, k in pairs], "_buckets")
     salted_lkp = (lookup.join(F.broadcast(hot_l), lkp_keys, "left")
-                  .withColumn("_salt", F.explode(
-                      F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                  .withColumn("_lkp_salt", F.explode(
+                      F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1))
                       .otherwise(F.array(F.lit(0)))))
-                  .drop("_hot")
-                  .withColumnRenamed("_salt", "_lkp_salt"))
+                  .drop("_buckets"))
     cond = _condition(salted_src, salted_lkp, pairs,
                       extra(salted_src, salted_lkp) if extra is not None else None)
     cond = cond & (salted_src["_salt"] == salted_lkp["_lkp_salt"])

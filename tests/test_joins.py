@@ -7,7 +7,7 @@ def test_salted_join_equals_broadcast_join(spark):
                                 "k string, v int")
     lkp = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("K1", "c"), ("K2", "d"), ("K2", "d")],
                                 "lk string, t string")
-    small = JoinLimits(broadcast_rows=1, hot_key_rows=50, max_hot_keys=10, salt_buckets=7)
+    small = JoinLimits(broadcast_rows=1, hot_key_rows=50, max_hot_keys=10, salt_buckets=5)
     for how in ("left", "inner", "left_anti", "left_semi"):
         a = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how).collect()), key=repr)
         b = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how, limits=small).collect()), key=repr)

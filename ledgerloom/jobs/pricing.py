@@ -151,3 +151,22 @@ def price_then_shred(spark: SparkSession, folder: str, as_of=MONTH_END, model_id
     path = ledger_path(spark, folder)
     run_allocation(spark, rule, priced, lookup, as_of, path, totals_path(spark, folder))
     return read_ledger(spark, path, rule_id=rule.rule_id, dates=[as_of])
+
+
+def margin_by_product(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
+    """Transfer-pricing margin per month-end and product over every month-end.
+
+    income_total is interest income, charge_total the four pricing charges
+    (cost of fund, liquidity, contingent liquidity, buffer; a missing charge
+    counts 0), margin = income_total - charge_total.
+    """
+    priced = price(spark, folder, None, model_id)
+    zero = F.lit(0)
+    charge = sum((F.coalesce(F.col(c), zero) for c in ("cost_of_fund", "lp_amount", "clp_amount",
+                                                         "buffer_amount")), zero)
+    return (priced.groupBy("as_of_date", "product_code")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.sum("balance").cast("decimal(28,6)").alias("balance_total"),
+                 F.sum(F.coalesce("interest_income", zero)).cast("decimal(28,6)").alias("income_total"),
+                 F.sum(charge).cast("decimal(28,6)").alias("charge_total"))
+            .withColumn("margin", (F.col("income_total") - F.col("charge_total")).cast("decimal(28,6)")))

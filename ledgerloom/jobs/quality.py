@@ -166,3 +166,38 @@ def rate_range_counts(spark: SparkSession, folder: str) -> DataFrame:
     rate = wide.select(F.lit("rate").alias("column_name"), F.col("rate_below").alias("below_min"),
                        F.col("rate_above").alias("above_max"))
     return term.unionByName(rate)
+
+
+# Upload types: (data type, table, rule set, dimension tables).
+UPLOAD_TYPES = (
+    ("INSTRUMENT", "proc_inst_data", q.INSTRUMENT_RULES, ("dim_customer", "dim_product", "dim_org_unit")),
+    ("GL", "proc_gl_data", q.GL_RULES, ("dim_org_unit",)),
+    ("ALLOCATION", "ref_static_allocation", q.ALLOCATION_RULES, ("dim_customer", "dim_org_unit")),
+    ("INTEREST_RATE", "ref_interest_rate", q.INTEREST_RATE_RULES, ()),
+    ("DISTRIBUTION", "ref_static_distribution", q.DISTRIBUTION_RULES, ()),
+)
+
+
+def upload_validation_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every upload after its rule set ran: DRAFT when it has any violation, else PENDING.
+
+    One row per (data type, upload batch) with its violation and error counts.
+    """
+    parts = []
+    for data_type, table, rules, dims in UPLOAD_TYPES:
+        rows = read_table(spark, folder, table)
+        counts = (q.validate(rows, rules, _dims(spark, folder, dims))
+                  .groupBy(F.col("upload_batch_id").alias("_b"))
+                  .agg(F.count(F.lit(1)).alias("violations"),
+                       F.count_if(F.col("severity") == "error").alias("errors")))
+        batches = rows.select("upload_batch_id").distinct()
+        joined = batches.join(counts, batches["upload_batch_id"].eqNullSafe(counts["_b"]), "left")
+        parts.append(joined.select(
+            F.lit(data_type).alias("data_type"), "upload_batch_id",
+            F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"),
+            F.coalesce("errors", F.lit(0)).cast("bigint").alias("errors"),
+            F.when(F.coalesce("violations", F.lit(0)) > 0, "DRAFT").otherwise("PENDING").alias("status")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

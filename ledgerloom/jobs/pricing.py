@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_start, month_fraction
-from ledgerloom.operators.allocation import AllocationRule, prepare_source, shred
+from ledgerloom.operators.allocation import AllocationRule
 from ledgerloom.operators.pricing import (
     PRICED_COLUMNS, effective_rules, price_instruments, run_stats, window_rates,
 )
-from ledgerloom.plans.allocation_job import read_or_empty, write_partitions, control_totals
+from ledgerloom.plans.allocation_job import read_or_empty, write_partitions
 from ledgerloom.session import dataset_folder
 from ledgerloom.sources.tables import read_table
 
@@ -77,12 +77,16 @@ def rules_in_force(spark: SparkSession, folder: str, model_id: int = MODEL) -> D
 
 
 def lookback_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """Averaging-window start of every rule at every month-end of the instrument table."""
-    dates = read_table(spark, folder, "proc_inst_data").select("as_of_date").distinct()
+    """Averaging-window start of every rule at every month-end of the instrument table.
+
+    The month-ends are a bounded list (one per month of history); they are
+    read once and attached to every rule as an array, so no join is needed.
+    """
+    dates = [r[0] for r in read_table(spark, folder, "proc_inst_data").select("as_of_date").distinct().collect()]
     rules = read_table(spark, folder, "ftp_model_rule").select("id", "avg_period", "avg_period_mult")
-    # Both sides are small and bounded (pricing rules; month-ends): the
-    # result is by definition every rule at every date.
-    return (rules.crossJoin(dates)
+    at_dates = rules.withColumn("as_of_date", F.explode(F.array(*[F.lit(d) for d in sorted(dates)]
+                                                                  or [F.lit(None).cast("date")])))
+    return (at_dates.where(F.col("as_of_date").isNotNull())
             .select("id", "as_of_date",
                     lookback_start(F.col("as_of_date"), F.col("avg_period"), F.col("avg_period_mult"))
                     .alias("start_date")))

@@ -79,3 +79,15 @@ def approved_batches(batches: DataFrame, data_type: str) -> DataFrame:
 
 def rows_of_batches(rows: DataFrame, batch_ids: DataFrame, key: str = "_ok") -> DataFrame:
     return lookup_join(rows, batch_ids, [("upload_batch_id", key)], how="left_semi")
+
+
+def processing_date(variables: DataFrame, as_of) -> DataFrame:
+    """The date engines run on: the active, non-blank ``processing_date`` variable, else ``as_of``.
+
+    ``variables``: (key, value, data_type, is_active).  One row, one column.
+    """
+    text = F.trim(F.col("value"))
+    chosen = (variables.where((F.col("key") == "processing_date") & F.coalesce(F.col("is_active"), F.lit(False))
+                              & F.col("value").isNotNull() & (text != ""))
+              .agg(F.max(F.try_to_date(text, "yyyy-M-d")).alias("_d")))
+    return chosen.select(F.coalesce(F.col("_d"), F.lit(as_of).cast("date")).alias("processing_date"))

@@ -123,26 +123,27 @@ DIMENSION_CHECKS = (("customer_id", "dim_customer", "customer_id"),
 def unknown_dimension_values(spark: SparkSession, folder: str, sample: int = 10) -> DataFrame:
     """Per checked column: distinct unknown values, rows holding one, and the smallest few.
 
-    The sample is a distributed top-k (ordered limit), never a collect of
-    all offending values.
+    One scan and one join find every unknown (column, value) with its row
+    count; the sample is a distributed top-k (ordered limit) per column,
+    never a collect of all offending values.
     """
-    inst = read_table(spark, folder, "proc_inst_data")
-    stats, samples = [], []
-    for column, table, key in DIMENSION_CHECKS:
-        counts = inst.where(F.col(column).isNotNull()).groupBy(column).count()
-        known = read_table(spark, folder, table).select(F.col(key).alias("_known")).distinct()
-        bad = lookup_join(counts, known, [(column, "_known")], how="left_anti")
-        stats.append(bad.agg(F.count(F.lit(1)).alias("bad_values"),
-                             F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("bad_rows"))
-                     .withColumn("column_name", F.lit(column)))
-        samples.append(bad.select(F.col(column).alias("_v")).orderBy(F.col("_v").cast("binary"))
-                       .limit(sample).withColumn("column_name", F.lit(column)))
-    stat = stats[0].unionByName(stats[1]).unionByName(stats[2])
-    firsts = (samples[0].unionByName(samples[1]).unionByName(samples[2])
-              .groupBy("column_name")
-              .agg(F.sort_array(F.collect_list(F.col("_v").cast("binary"))).alias("_b")))
+    inst = read_table(spark, folder, "proc_inst_data").withColumn(q.BATCH, F.lit(""))
+    rules = [q.DimensionLookup(c, t, k) for c, t, k in DIMENSION_CHECKS]
+    bad = (q.dimension_violations_all(inst, rules, _dims(spark, folder, [t for _, t, _ in DIMENSION_CHECKS]))
+           .select("column_name", "value", "violation_count").checkpoint())
+    checks = spark.createDataFrame([(c,) for c, _, _ in DIMENSION_CHECKS], "column_name string")
+    stat = checks.join(bad.groupBy("column_name").agg(F.count(F.lit(1)).alias("bad_values"),
+                                                       F.sum("violation_count").alias("bad_rows")),
+                       "column_name", "left")
+    samples = None
+    for column, _, _ in DIMENSION_CHECKS:
+        top = (bad.where(F.col("column_name") == column).select("column_name", F.col("value").cast("binary").alias("_v"))
+               .orderBy("_v").limit(sample))
+        samples = top if samples is None else samples.unionByName(top)
+    firsts = samples.groupBy("column_name").agg(F.sort_array(F.collect_list("_v")).alias("_b"))
     return (stat.join(firsts, "column_name", "left")
-            .select("column_name", "bad_values", "bad_rows",
+            .select("column_name", F.coalesce("bad_values", F.lit(0)).cast("bigint").alias("bad_values"),
+                    F.coalesce("bad_rows", F.lit(0)).cast("bigint").alias("bad_rows"),
                     F.coalesce(F.transform("_b", lambda b: b.cast("string")),
                                F.array().cast("array<string>")).alias("first_values")))
 

@@ -123,24 +123,77 @@ def range_violations(df: DataFrame, rule: NumericRange) -> DataFrame:
     return _shape(counts, rule, rule.column, F.lit(None), F.col("_n"))
 
 
+def counted_violations(df: DataFrame, rules) -> DataFrame:
+    """Null checks and range checks of all columns in one aggregation pass per batch."""
+    aggs, shapes = [], []
+    for rule in rules:
+        if isinstance(rule, NullCheck):
+            for c in rule.columns:
+                aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{len(aggs)}"))
+                shapes.append((rule, c))
+        else:
+            col = F.col(rule.column)
+            parts = ([col < F.lit(rule.minimum)] if rule.minimum is not None else []) + \
+                    ([col > F.lit(rule.maximum)] if rule.maximum is not None else [])
+            aggs.append(F.count_if(reduce(lambda a, b: a | b, parts)).alias(f"_n{len(aggs)}"))
+            shapes.append((rule, rule.column))
+    counts = df.groupBy(BATCH).agg(*aggs)
+    entries = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.lit(c).alias("column_name"),
+                                 F.col(f"_n{i}").cast("bigint").alias("violation_count"),
+                                 F.lit(r.severity).alias("severity"))
+                        for i, (r, c) in enumerate(shapes)])
+    return (counts.select(BATCH, F.inline(entries)).where(F.col("violation_count") > 0)
+            .select(BATCH, "rule", "column_name", F.lit(None).cast("string").alias("value"),
+                    "violation_count", "severity"))
+
+
+def dimension_violations_all(df: DataFrame, rules, dims: dict[str, DataFrame]) -> DataFrame:
+    """All dimension checks in one pass: (column, value) pairs counted per batch, then one anti-join.
+
+    The pairs are pre-aggregated per (batch, column, value) before the join,
+    so a hot value costs one row; the known values of every dimension are
+    tagged with the checked column and joined together.
+    """
+    pairs = F.array(*[F.struct(F.lit(r.column).alias("_col"), F.col(r.column).cast("string").alias("_val"))
+                      for r in rules])
+    counts = (df.select(BATCH, F.inline(pairs)).where(F.col("_val").isNotNull())
+              .groupBy(BATCH, "_col", "_val").count())
+    known = None
+    for r in rules:
+        k = dims[r.dim_table].select(F.lit(r.column).alias("_kcol"), F.col(r.dim_column).cast("string").alias("_kval"))
+        known = k if known is None else known.unionByName(k)
+    unknown = lookup_join(counts, known.distinct(), [("_col", "_kcol"), ("_val", "_kval")], how="left_anti")
+    severity = {r.column: r.severity for r in rules}
+    sev = F.lit(None).cast("string")
+    for column, level in severity.items():
+        sev = F.when(F.col("_col") == column, F.lit(level)).otherwise(sev)
+    return unknown.select(BATCH, F.lit("dimension_lookup").alias("rule"), F.col("_col").alias("column_name"),
+                          F.col("_val").alias("value"), F.col("count").cast("bigint").alias("violation_count"),
+                          sev.alias("severity"))
+
+
 def validate(df: DataFrame, rules, dims: dict[str, DataFrame] | None = None) -> DataFrame:
-    """All violations of ``rules`` per upload batch of ``df``."""
+    """All violations of ``rules`` per upload batch of ``df``.
+
+    Null and range rules share one aggregation, dimension rules one join;
+    unique-key and ratio-sum rules group by their own keys.
+    """
     missing = [c for r in rules for c in _columns_of(r) if c not in df.columns]
     if missing:
         raise ValueError(f"required columns missing from the upload: {sorted(set(missing))}")
     outs = []
+    counted = [r for r in rules if isinstance(r, (NullCheck, NumericRange))]
+    if counted:
+        outs.append(counted_violations(df, counted))
+    lookups = [r for r in rules if isinstance(r, DimensionLookup)]
+    if lookups:
+        outs.append(dimension_violations_all(df, lookups, dims or {}))
     for rule in rules:
-        if isinstance(rule, NullCheck):
-            outs.append(null_violations(df, rule))
-        elif isinstance(rule, UniqueKey):
+        if isinstance(rule, UniqueKey):
             outs.append(unique_violations(df, rule))
-        elif isinstance(rule, DimensionLookup):
-            outs.append(dimension_violations(df, rule, (dims or {})[rule.dim_table]))
         elif isinstance(rule, RatioSum):
             outs.append(ratio_violations(df, rule))
-        elif isinstance(rule, NumericRange):
-            outs.append(range_violations(df, rule))
-        else:
+        elif not isinstance(rule, (NullCheck, NumericRange, DimensionLookup)):
             raise ValueError(f"unknown rule {rule!r}")
     return reduce(lambda a, b: a.unionByName(b), outs).select(*VIOLATION_COLUMNS)
 

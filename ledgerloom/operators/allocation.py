@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.predicates import any_nonzero, compile_filter, member_filter
 from ledgerloom.plans.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
-from ledgerloom.plans.partitioning import spread
 from ledgerloom.sources.tables import INSTRUMENT_ELEMENTS
 
 MONEY = "decimal(18,6)"
@@ -362,7 +361,6 @@ def shred(rule: AllocationRule, source: DataFrame, lookup: DataFrame | None = No
         raise ValueError(f"rule {rule.rule_id} needs its lookup table {rule.lookup_table}")
     if not rule.is_active:
         raise ValueError(f"rule {rule.rule_id} is inactive")
-    source = spread(source)
     if as_of is not None:
         source = source.where(F.col("as_of_date") == F.lit(as_of).cast("date"))
     src = prepare_source(rule, source, layout)

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_start
 from ledgerloom.plans.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
-from ledgerloom.plans.partitioning import spread
 
 MONEY = "decimal(18,6)"
 
@@ -108,7 +107,6 @@ def price_instruments(instruments: DataFrame, rules: DataFrame, rates: DataFrame
     earlier values of the pricing columns are replaced.
     """
     eff = effective_rules(rules, model_id)
-    instruments = spread(instruments)
     product_dates = instruments.select("product_code", "as_of_date").distinct()
     table = product_rates(eff, rates, product_dates, limits).select(
         F.col("product_code").alias("_p_product"), F.col("as_of_date").alias("_p_date"),

@@ -15,7 +15,11 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` with at least the cluster's parallelism in partitions when its scan has fewer."""
+    """``df`` with at least the cluster's parallelism in partitions when its scan has fewer.
+
+    Meant for a plain file scan: counting its splits plans the scan but runs
+    no job.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerloom.plans.partitioning import spread
+
 # The managed tables, in the order the operations overview lists them.
 MANAGED_TABLES = (
     "dim_org_unit",
@@ -35,9 +37,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the business; the others have a fixed size.
+GROWING_TABLES = ("proc_inst_data", "proc_gl_data", "ref_static_allocation", "dim_customer", "upload_batch",
+                  "inbox_lines", "batch_execution_step")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy scan of one table; filters and projections reach the parquet reader."""
-    return spark.read.parquet(table_path(folder, name))
+    """Lazy scan of one table; filters and projections reach the parquet reader.
+
+    A growing table stored in fewer splits than the cluster has cores is
+    spread over all cores (see :func:`ledgerloom.plans.partitioning.spread`).
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in GROWING_TABLES else df
 
 
 class Tables:

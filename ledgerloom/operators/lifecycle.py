@@ -23,7 +23,7 @@ def transition_table(spark: SparkSession) -> DataFrame:
 
 
 def apply_transitions(spark: SparkSession, batches: DataFrame, requests: DataFrame) -> DataFrame:
-    """Judge requested status changes against the state machine and the four-eyes rule.
+    """Check requested status changes against the state machine and the four-eyes rule.
 
     ``requests``: (upload_batch_id, target_status, actor).  Returns every
     request with from_status, accepted and the reason of a refusal.  A maker
@@ -33,7 +33,7 @@ def apply_transitions(spark: SparkSession, batches: DataFrame, requests: DataFra
                              F.col("maker_id"))
     joined = lookup_join(requests, current, [("upload_batch_id", "_b")], how="left")
     allowed = transition_table(spark)
-    judged = joined.join(F.broadcast(allowed),
+    checked = joined.join(F.broadcast(allowed),
                          (joined["from_status"] == allowed["from_status"])
                          & (joined["target_status"] == allowed["to_status"]), "left") \
         .drop(allowed["from_status"]).drop("to_status")
@@ -43,7 +43,7 @@ def apply_transitions(spark: SparkSession, batches: DataFrame, requests: DataFra
                              F.col("target_status")))
               .when((F.col("target_status") == "APPROVED") & F.col("actor").eqNullSafe(F.col("maker_id")),
                     F.lit("maker cannot approve their own upload")))
-    return judged.select("upload_batch_id", "from_status", F.col("target_status").alias("to_status"), "actor",
+    return checked.select("upload_batch_id", "from_status", F.col("target_status").alias("to_status"), "actor",
                          reason.isNull().alias("accepted"), reason.alias("reason"))
 
 

@@ -30,31 +30,33 @@ def ledger_rollup(entries: DataFrame, dims: tuple[str, ...] = ("target_org_unit_
             .select(*dims, level.cast("int").alias("level"), "total_balance", "total_income"))
 
 
-def ancestor_pairs(orgs: DataFrame, checkpoint_every: int = 4, max_rounds: int = 64) -> DataFrame:
+def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(org_unit_id, ancestor_id, distance) for every ancestor of every org.
 
     Pointer jumping: each round joins the pairs found so far with themselves,
     doubling the reach, so a tree of depth d needs about log2(d) rounds.
     Parents missing from the table end a chain (their child is a root).
-    The closure is cached per round and its lineage cut by checkpoint.
+    Every round's pairs are checkpointed, which cuts the lineage and keeps
+    nothing cached; the loop stops when a round adds no pair.
     """
     known = orgs.select(F.col("org_unit_id").alias("_k"))
     edges = (orgs.where(F.col("parent_id").isNotNull())
              .join(known, F.col("parent_id") == F.col("_k"), "left_semi")
              .select("org_unit_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
-    pairs = edges.distinct()
-    for round_no in range(1, max_rounds + 1):
+    pairs = edges.distinct().checkpoint()
+    size = pairs.count()
+    for _ in range(max_rounds):
         a = pairs.alias("a")
         b = pairs.alias("b")
         step = (a.join(b, F.col("a.ancestor_id") == F.col("b.org_unit_id"))
                 .select(F.col("a.org_unit_id"), F.col("b.ancestor_id"),
                         (F.col("a.distance") + F.col("b.distance")).alias("distance")))
         merged = (pairs.unionByName(step).groupBy("org_unit_id", "ancestor_id")
-                  .agg(F.min("distance").alias("distance")))
-        merged = merged.checkpoint() if round_no % checkpoint_every == 0 else merged.cache()
-        if merged.count() == pairs.count():
+                  .agg(F.min("distance").alias("distance"))).checkpoint()
+        merged_size = merged.count()
+        if merged_size == size:
             return merged
-        pairs = merged
+        pairs, size = merged, merged_size
     raise RuntimeError("org hierarchy did not converge")
 
 

@@ -82,7 +82,7 @@ def _typed(raw: Column, col: UploadColumn) -> tuple[Column, Column]:
 
 
 def load_upload(raw: DataFrame, data_type: str, batch_id: str, maker_id: str) -> DataFrame:
-    """Typed upload rows with ``upload_batch_id``, the reference stamps and ``_cast_errors``."""
+    """Typed upload rows with ``upload_batch_id``, the reference-data stamps and ``_cast_errors``."""
     cols, errors = [], []
     for col in UPLOAD_COLUMNS[data_type]:
         source = F.col(col.name) if col.name in raw.columns else F.lit(None).cast("string")

@@ -12,7 +12,7 @@ from ledgerloom.operators import monitoring as mon
 from ledgerloom.operators.allocation import MGMT_LEDGER_SOURCE, AllocationRule
 from ledgerloom.plans.allocation_job import read_ledger, run_allocation, write_partitions
 from ledgerloom.plans.batch import Step, run_batch
-from ledgerloom.session import dataset_folder
+from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources import inbox
 from ledgerloom.sources.tables import MANAGED_TABLES, read_table
 
@@ -151,7 +151,7 @@ def delete_batches_in_table(spark: SparkSession, table_path: str, batches: DataF
     dates = [r[0] for r in doomed.select("as_of_date").distinct().collect()]
     if not dates:
         return []
-    kept = lc.without_batches(table.where(F.col("as_of_date").isin(dates)), batches).checkpoint()
+    kept = cut_lineage(lc.without_batches(table.where(F.col("as_of_date").isin(dates)), batches))
     write_partitions(kept, table_path, ["as_of_date"])
     return dates
 
@@ -179,7 +179,7 @@ def promote_instrument_uploads(spark: SparkSession, folder: str) -> DataFrame:
         todo = approved.join(done, approved["_ok"] == done["_done"], "left_anti")
     except Exception:
         todo = approved
-    todo = todo.checkpoint()
+    todo = cut_lineage(todo)
     if not todo.isEmpty():
         rows = lc.rows_of_batches(staging, todo).select(*PROMOTED_COLUMNS)
         write_partitions(rows, processing, ["upload_batch_id"])

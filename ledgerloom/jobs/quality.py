@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.predicates import apply_filter
 from ledgerloom.operators import quality as q
 from ledgerloom.plans.joins import lookup_join
+from ledgerloom.session import cut_lineage
 from ledgerloom.sources.tables import read_table
 
 MONTH_END = dt.date(2025, 6, 30)
@@ -129,8 +130,8 @@ def unknown_dimension_values(spark: SparkSession, folder: str, sample: int = 10)
     """
     inst = read_table(spark, folder, "proc_inst_data").withColumn(q.BATCH, F.lit(""))
     rules = [q.DimensionLookup(c, t, k) for c, t, k in DIMENSION_CHECKS]
-    bad = (q.dimension_violations_all(inst, rules, _dims(spark, folder, [t for _, t, _ in DIMENSION_CHECKS]))
-           .select("column_name", "value", "violation_count").checkpoint())
+    bad = cut_lineage(q.dimension_violations_all(inst, rules, _dims(spark, folder, [t for _, t, _ in DIMENSION_CHECKS]))
+                      .select("column_name", "value", "violation_count"))
     checks = spark.createDataFrame([(c,) for c, _, _ in DIMENSION_CHECKS], "column_name string")
     stat = checks.join(bad.groupBy("column_name").agg(F.count(F.lit(1)).alias("bad_values"),
                                                        F.sum("violation_count").alias("bad_rows")),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import cut_lineage
+
 SUM = "decimal(28,6)"
 
 
@@ -43,7 +45,7 @@ def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
     edges = (orgs.where(F.col("parent_id").isNotNull())
              .join(known, F.col("parent_id") == F.col("_k"), "left_semi")
              .select("org_unit_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
-    pairs = edges.distinct().checkpoint()
+    pairs = cut_lineage(edges.distinct())
     size = pairs.count()
     for _ in range(max_rounds):
         a = pairs.alias("a")
@@ -52,7 +54,8 @@ def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
                 .select(F.col("a.org_unit_id"), F.col("b.ancestor_id"),
                         (F.col("a.distance") + F.col("b.distance")).alias("distance")))
         merged = (pairs.unionByName(step).groupBy("org_unit_id", "ancestor_id")
-                  .agg(F.min("distance").alias("distance"))).checkpoint()
+                  .agg(F.min("distance").alias("distance")))
+        merged = cut_lineage(merged)
         merged_size = merged.count()
         if merged_size == size:
             return merged

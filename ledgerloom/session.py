@@ -77,3 +77,15 @@ def dataset_folder(spark: SparkSession, source_folder: str, area: str) -> str:
     """
     digest = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:12]
     return f"{workspace(spark)}/ledgerloom/{digest}/{area}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared folder (reliable checkpoint) and return it.
+
+    The checkpoint folder is the session's ``spark.checkpoint.dir``; it is
+    set on the context when the context was started without it.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(workspace(df.sparkSession))
+    return df.checkpoint()

@@ -58,3 +58,22 @@ def test_hierarchy_rollup(spark):
     assert got["B1"] == (Decimal(10), 0, 2)
     assert got["LOST"] == (Decimal(7), 0, 0)
     assert got["C1"][2] is None and got["C2"][2] is None
+
+
+def test_delete_rewrites_only_affected_dates(spark, scratch):
+    import glob
+    import os
+
+    from ledgerloom.jobs.operations import delete_batches_in_table
+    from ledgerloom.plans.allocation_job import write_partitions
+    rows = spark.createDataFrame([("B-OK", dt.date(2026, 1, 31), "A1"), ("B-BAD", dt.date(2026, 1, 31), "A2"),
+                                  ("B-OK", dt.date(2026, 2, 28), "A3"), ("B-NEW", dt.date(2026, 2, 28), "A4")],
+                                 "upload_batch_id string, as_of_date date, account_id string")
+    path = f"{scratch}/inst"
+    write_partitions(rows, path, ["as_of_date"])
+    feb_files = sorted(glob.glob(os.path.join(path, "as_of_date=2026-02-28", "*.parquet")))
+    batches = spark.createDataFrame([("B-OK", "APPROVED"), ("B-BAD", "REJECTED")], "upload_batch_id string, status string")
+    assert delete_batches_in_table(spark, path, batches) == [dt.date(2026, 1, 31)]
+    left = sorted(r.account_id for r in spark.read.parquet(path).collect())
+    assert left == ["A1", "A3", "A4"]
+    assert sorted(glob.glob(os.path.join(path, "as_of_date=2026-02-28", "*.parquet"))) == feb_files

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.operators import monitoring as mon
 from ledgerloom.operators.allocation import MGMT_LEDGER_SOURCE, AllocationRule
-from ledgerloom.plans.allocation_job import read_ledger, run_allocation, write_partitions
+from ledgerloom.plans.allocation_job import read_ledger, read_or_empty, run_allocation, write_partitions
 from ledgerloom.plans.batch import Step, run_batch
 from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources import inbox
@@ -173,12 +173,9 @@ def promote_instrument_uploads(spark: SparkSession, folder: str) -> DataFrame:
     processing = dataset_folder(spark, folder, "proc_inst_data_promoted")
     status_path = dataset_folder(spark, folder, "upload_batch_status")
     approved = lc.approved_batches(register, "INSTRUMENT")
-    try:
-        done = spark.read.parquet(status_path).where(F.col("status") == "PROCESSED").select(
-            F.col("upload_batch_id").alias("_done"))
-        todo = approved.join(done, approved["_ok"] == done["_done"], "left_anti")
-    except Exception:
-        todo = approved
+    done = (read_or_empty(spark, status_path, "upload_batch_id string, status string")
+            .where(F.col("status") == "PROCESSED").select(F.col("upload_batch_id").alias("_done")))
+    todo = approved.join(done, approved["_ok"] == done["_done"], "left_anti")
     todo = cut_lineage(todo)
     if not todo.isEmpty():
         rows = lc.rows_of_batches(staging, todo).select(*PROMOTED_COLUMNS)

@@ -92,8 +92,9 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
      .parquet(path))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The table at ``path`` with ``schema``, or an empty frame when nothing was written yet."""
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path`` with ``schema`` (StructType or DDL text), or an empty frame when
+    nothing was written there yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:

@@ -71,3 +71,26 @@ def test_exports(spark):
     csv_lines = [r.line for r in ex.export_lines(spark, rows, ex.INST_CSV_EXPORT).collect()]
     assert csv_lines[1] == 'A1,"C,1",P,O,2025-06-30,12.34,'
     assert csv_lines[2].endswith(',"C""2",P,O,2025-06-30,0.00,1.00')
+
+
+def test_loan_file_with_field_transforms(spark):
+    # made-up loan file for the test
+    header = "LOAN_ID        BORROWER       PRODUCT   BRANCH    DATE    BALANCE           INTEREST"
+    line = f"{'L1':<15}{'B1':<15}{' loan ':<10}{'12':<10}{'20250630':<8}{'123456':>18}{'789':>15}"
+    bad = f"{'L2':<15}{'B2':<15}{'x':<10}{'7':<10}{'20250631':<8}{'12a':>18}{'':>15}"
+    parsed = inbox.parse_lines(lines_df(spark, {"LOAN_FIXED_1.dat": [header, line, bad]}), inbox.LOAN_FIXED)
+    good = inbox.accepted(parsed, inbox.LOAN_FIXED).collect()
+    assert len(good) == 1
+    r = good[0]
+    assert (r.product_code, r.org_unit_id, r.as_of_date) == ("LOAN", "BR0012", dt.date(2025, 6, 30))
+    assert r.balance == Decimal("1234.56") and r.interest_income == Decimal("7.89")
+    errors = sorted((e.field_name, e.raw_value) for e in inbox.rejects(parsed).collect())
+    assert errors == [("as_of_date", "20250631"), ("balance", "12a")]
+
+
+def test_gl_fixed_file(spark):
+    # made-up ledger file for the test
+    line = f"{'4100-001':<20}{'ORG-B001':<15}{'2025-06-30':<10}{'1000':>20}{'250':>20}{'750':>15}"
+    parsed = inbox.parse_lines(lines_df(spark, {"GL_FIXED_1.txt": ["HEADER", line]}), inbox.GL_FIXED)
+    r = inbox.accepted(parsed, inbox.GL_FIXED).first()
+    assert (r.debit, r.credit, r.balance) == (Decimal("10"), Decimal("2.5"), Decimal("7.5"))

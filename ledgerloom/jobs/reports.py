@@ -155,3 +155,43 @@ def rate_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct rate codes with the number of distinct (term, term unit) points of each."""
     return (read_table(spark, folder, "ref_interest_rate").groupBy("interest_rate_code")
             .agg(F.count_distinct(F.struct("term", "term_mult")).alias("points")))
+
+
+def ledger_subtree_balances(spark: SparkSession, folder: str, as_of=MONTH_END) -> DataFrame:
+    """The balance shred's management ledger rolled up the org hierarchy.
+
+    Own balance of an org = allocated balance of the shred's entries posted
+    to it (debits and credits); subtree balance adds all orgs below it.
+    Because matched debits and credits cancel, the root's subtree total is
+    the orphan and unmatched-ratio remainder of the run.
+    """
+    own = (balance_shred(spark, folder, as_of).groupBy(F.col("target_org_unit_id").alias("org_unit_id"))
+           .agg(F.sum("allocated_balance").alias("own_balance")))
+    return rep.hierarchy_rollup(read_table(spark, folder, "dim_org_unit"), own)
+
+
+def gl_reclass_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month-end and source org: ledger balance against the reclass debits posted from it.
+
+    Runs the org-reclass rule over every month-end (without writing) and
+    compares what left each source org with what the ledger held there;
+    ``difference`` is non-zero where the org's driver ratios do not add up
+    to one.
+    """
+    from ledgerloom.jobs.allocation import GL_RECLASS
+    from ledgerloom.operators.allocation import LEDGER_GL_SOURCE
+    gl = read_table(spark, folder, "proc_gl_data")
+    entries = shred(GL_RECLASS, gl, read_table(spark, folder, "ref_static_distribution"), layout=LEDGER_GL_SOURCE)
+    posted = (entries.groupBy("as_of_date", "source_org_unit_id")
+              .agg(F.sum("allocated_balance").alias("posted_total"), F.count(F.lit(1)).alias("entries")))
+    source = (gl.where(F.coalesce(F.col("balance"), F.lit(0)) != 0)
+              .groupBy("as_of_date", F.coalesce(F.col("org_unit_id"), F.lit("")).alias("source_org_unit_id"))
+              .agg(F.sum("balance").alias("source_total")))
+    both = source.join(posted, ["as_of_date", "source_org_unit_id"], "full")
+    zero = F.lit(0)
+    return both.select("as_of_date", "source_org_unit_id",
+                       F.coalesce("source_total", zero).cast(rep.SUM).alias("source_total"),
+                       F.coalesce("posted_total", zero).cast(rep.SUM).alias("posted_total"),
+                       (F.coalesce("posted_total", zero) - F.coalesce("source_total", zero)).cast(rep.SUM)
+                       .alias("difference"),
+                       F.coalesce("entries", zero).cast("bigint").alias("entries"))

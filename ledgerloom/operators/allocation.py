@@ -127,7 +127,7 @@ class AllocationRule:
                 "DISTRIBUTION": "ref_static_distribution"}.get(self.method)
 
 
-# Alternative element labels -> the instrument table's amount columns.
+# The six financial elements of an instrument row: (label, amount column).
 ALL_INSTRUMENT_ELEMENTS = INSTRUMENT_ELEMENTS
 
 
@@ -325,12 +325,12 @@ def entry_array(rule: AllocationRule) -> Column:
     zero = F.lit(0).cast(MONEY)
     one = F.lit(1).cast(RATIO)
     if rule.elements:
-        parts = [(F.lit(label), F.col(f"_a{i}"), F.col(f"_db{i}"), zero, zero, zero)
+        parts = [(F.lit(label), F.col(f"_a{i}"), F.col(f"_db{i}"), zero, zero)
                  for i, (label, _) in enumerate(rule.elements)]
     else:
-        parts = [(F.col("_elem"), F.col("_a0"), F.col("_db0"), F.col("_di0"), F.col("_i0"), None)]
+        parts = [(F.col("_elem"), F.col("_a0"), F.col("_db0"), F.col("_di0"), F.col("_i0"))]
     matched, orphans = [], []
-    for element, amount, debit_bal, debit_inc, income, _ in parts:
+    for element, amount, debit_bal, debit_inc, income in parts:
         if rule.entry_mode in ("BOTH", "DEBIT_ONLY"):
             matched.append(_entry("DEBIT", element, side["DEBIT"], amount, debit_bal, debit_inc, ratio, False))
         if rule.entry_mode in ("BOTH", "CREDIT_ONLY"):

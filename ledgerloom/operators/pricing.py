@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_start
 from ledgerloom.plans.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
+from ledgerloom.session import cut_lineage
 
 MONEY = "decimal(18,6)"
 
@@ -108,9 +109,11 @@ def price_instruments(instruments: DataFrame, rules: DataFrame, rates: DataFrame
     """
     eff = effective_rules(rules, model_id)
     product_dates = instruments.select("product_code", "as_of_date").distinct()
-    table = product_rates(eff, rates, product_dates, limits).select(
+    # The rate table (products x month-ends) is computed once and stored, so
+    # sizing it for the broadcast and joining it do not compute it twice.
+    table = cut_lineage(product_rates(eff, rates, product_dates, limits).select(
         F.col("product_code").alias("_p_product"), F.col("as_of_date").alias("_p_date"),
-        *[F.col(f"_rate_{comp}") for comp, _, _ in COMPONENT_COLUMNS])
+        *[F.col(f"_rate_{comp}") for comp, _, _ in COMPONENT_COLUMNS]))
     base = instruments.drop(*[c for _, r, a in COMPONENT_COLUMNS for c in (r, a)])
     joined = lookup_join(base, table, [("product_code", "_p_product"), ("as_of_date", "_p_date")],
                          how="left", limits=limits)

@@ -37,19 +37,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Tables that grow with the business; the others have a fixed size.
-GROWING_TABLES = ("proc_inst_data", "proc_gl_data", "ref_static_allocation", "dim_customer", "upload_batch",
-                  "inbox_lines", "batch_execution_step")
+# Fact tables: the large sources of the heavy jobs.  Lookup and dimension
+# tables are read as they are (they are broadcast or aggregated directly).
+FACT_TABLES = ("proc_inst_data", "proc_gl_data", "inbox_lines")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Lazy scan of one table; filters and projections reach the parquet reader.
 
-    A growing table stored in fewer splits than the cluster has cores is
+    A fact table stored in fewer splits than the cluster has cores is
     spread over all cores (see :func:`ledgerloom.plans.partitioning.spread`).
     """
     df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:

@@ -118,23 +118,34 @@ def pricing_run_stats(spark: SparkSession, folder: str, as_of=MONTH_END, model_i
 
 def trace_pricing(spark: SparkSession, folder: str, account_id: str = "A0000000000001",
                   as_of=MONTH_END, model_id: int = MODEL) -> DataFrame:
-    """Trace of a pricing run for one account: per instrument row and component, the rule,
-    its window, the curve points averaged and the resulting rate and amount."""
-    inst = _instruments(spark, folder, as_of).where(F.col("account_id") == account_id)
+    """Trace of a pricing run for one account.
+
+    One row per instrument row of the account and pricing component: the
+    source balance, the rule in force, its window, the approved curve points
+    on the run date itself (count and mean), the points averaged over the
+    window, the resulting rate and the priced amount.
+    """
     eff = effective_rules(read_table(spark, folder, "ftp_model_rule"), model_id)
     windows = (eff.withColumn("as_of_date", F.lit(as_of).cast("date"))
                .withColumn("start_date", lookback_start(F.col("as_of_date"), F.col("avg_period"),
                                                         F.col("avg_period_mult"))))
-    rates = window_rates(windows, read_table(spark, folder, "ref_interest_rate"))
-    rule_rates = windows.join(rates, ["id", "as_of_date", "start_date"])
+    curve = read_table(spark, folder, "ref_interest_rate")
+    rates = window_rates(windows, curve)
+    on_day = (curve.where((F.col("status") == "APPROVED") & (F.col("effective_date") == F.lit(as_of).cast("date")))
+              .groupBy(F.col("interest_rate_code").alias("rate_code"), "term", "term_mult")
+              .agg(F.count(F.lit(1)).alias("points_on_date"), F.avg("rate").alias("rate_on_date")))
+    rule_rates = (windows.join(rates, ["id", "as_of_date", "start_date"])
+                  .join(on_day, ["rate_code", "term", "term_mult"], "left"))
     priced = price(spark, folder, as_of, model_id).where(F.col("account_id") == account_id)
     comp_amount = F.expr("CASE component WHEN 'COF' THEN cost_of_fund WHEN 'LP' THEN lp_amount "
                          "WHEN 'CLP' THEN clp_amount WHEN 'BUF' THEN buffer_amount END")
     return (priced.join(rule_rates.select("product_code", "component", F.col("id").alias("rule_id"),
-                                          "rate_code", "term", "term_mult", "start_date", "avg_rate",
-                                          "rate_count"), "product_code", "left")
+                                          "rate_code", "term", "term_mult", "start_date",
+                                          F.coalesce("points_on_date", F.lit(0)).alias("points_on_date"),
+                                          "rate_on_date", "avg_rate", "rate_count"), "product_code", "left")
             .select("as_of_date", "account_id", "transaction_number", "product_code", "balance",
                     "component", "rule_id", "rate_code", "term", "term_mult", "start_date",
+                    "points_on_date", F.col("rate_on_date").cast("decimal(18,6)").alias("rate_on_date"),
                     "rate_count", "avg_rate", comp_amount.alias("amount")))
 
 

@@ -1,4 +1,4 @@
-"""Small hand-built tables in the managed tables' schemas."""
+"""Small hand-built tables in the managed tables' schemas (rows made up for the tests)."""
 
 import datetime as dt
 from decimal import Decimal

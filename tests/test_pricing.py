@@ -53,3 +53,23 @@ def test_run_stats(spark):
     rules = spark.createDataFrame([rule(1), rule(2, component="LP")], RULE_SCHEMA)
     r = run_stats(inst_df, rules, 1).first()
     assert (r.processed, r.matched, r.skipped) == (3, 2, 1)
+
+
+def test_trace_amounts_follow_from_traced_rates(spark, data_dir):
+    import calendar
+    import os
+    from decimal import ROUND_HALF_UP
+
+    from ledgerloom.jobs.pricing import trace_pricing
+    rows = trace_pricing(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert rows
+    for r in rows:
+        if r.avg_rate is None:
+            assert r.amount is None
+            continue
+        d = r.as_of_date
+        days_month = calendar.monthrange(d.year, d.month)[1]
+        days_year = 366 if calendar.isleap(d.year) else 365
+        expected = (r.balance * r.avg_rate * days_month / days_year).quantize(D("0.000001"), ROUND_HALF_UP)
+        assert r.amount == expected
+        assert r.rate_count >= r.points_on_date

@@ -171,8 +171,19 @@ def run_allocation_dates(spark: SparkSession, rule: AllocationRule, source: Data
 
 def run_allocation_all_dates(spark: SparkSession, rule: AllocationRule, source: DataFrame,
                              lookup: DataFrame | None, ledger_path: str, totals_path: str,
-                             layout: SourceLayout = INSTRUMENT_SOURCE) -> None:
-    """Run ``rule`` for every date of ``source`` in one job (history rebuild)."""
+                             layout: SourceLayout = INSTRUMENT_SOURCE, date_buckets: int | None = None) -> None:
+    """Run ``rule`` for every date of ``source`` in one job (history rebuild).
+
+    Each task writes one file per date it holds.  A source stored by date
+    gives one date per task; for a source that is not, ``date_buckets``
+    first clusters the rows by (as_of_date, one of ``date_buckets`` hash
+    buckets) -- one shuffle of the input, before the entries multiply it --
+    so every date is written as about ``date_buckets`` files instead of one
+    file per task and date.
+    """
+    if date_buckets:
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in source.columns]), F.lit(date_buckets))
+        source = source.repartition(F.col("as_of_date"), bucket)
     entries = shred(rule, source, lookup, layout=layout, as_of=None)
     write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"])
     written = read_ledger(spark, ledger_path, layout, rule.rule_id)

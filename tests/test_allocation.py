@@ -123,3 +123,22 @@ def test_restart_skips_completed_dates(spark, scratch):
     second = run_allocation_dates(spark, rule, src, lk, dates, ledger, totals)
     assert second == {dates[0]: "SKIPPED", dates[1]: "COMPLETED"}
     assert read_ledger(spark, ledger, rule_id="R12").count() == 4
+
+
+def test_all_dates_clustered_by_date_gives_same_ledger(spark, scratch):
+    import glob
+    import os
+
+    from ledgerloom.plans.allocation_job import run_allocation_all_dates
+    dates = [dt.date(2026, 1, 31), dt.date(2026, 2, 28), dt.date(2026, 3, 31)]
+    src = spark.createDataFrame([inst(f"A{i}", f"CUST-000{i % 2}", 100 + i, date=dates[i % 3]) for i in range(60)],
+                                seed_instruments(spark).schema).repartition(6)
+    lk = seed_ratios(spark, [ratio("CUST-0000", "ORG-009", "1")])
+    plain, clustered = f"{scratch}/plain", f"{scratch}/clustered"
+    run_allocation_all_dates(spark, AllocationRule("R13"), src, lk, plain, f"{scratch}/t1")
+    run_allocation_all_dates(spark, AllocationRule("R13"), src, lk, clustered, f"{scratch}/t2", date_buckets=1)
+    cols = ("as_of_date", "entry_type", "source_account_id", "target_org_unit_id", "allocated_balance")
+    assert rows(read_ledger(spark, plain), *cols) == rows(read_ledger(spark, clustered), *cols)
+    for d in dates:
+        files = glob.glob(os.path.join(clustered, f"as_of_date={d}", "*", "*.parquet"))
+        assert len(files) == 1

@@ -7,16 +7,14 @@ import os
 
 from pyspark.sql import SparkSession
 
-# Settings every job expects: UTC times, adaptive execution with skew-join
-# splitting, and dynamic partition overwrite so a rerun replaces only the
-# partitions it writes.
+# Settings every job expects: UTC times and adaptive execution with
+# partition coalescing and skew-join splitting.  (Writes ask for dynamic
+# partition overwrite themselves.)
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 

@@ -20,10 +20,12 @@ def lookback_start(as_of: Column, period: Column, unit: Column) -> Column:
 
 
 def days_in_month(d: Column) -> Column:
+    """Number of days of the calendar month of ``d``."""
     return F.dayofmonth(F.last_day(d))
 
 
 def days_in_year(d: Column) -> Column:
+    """Number of days (365 or 366) of the calendar year of ``d``."""
     year = F.year(d)
     return F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))
 

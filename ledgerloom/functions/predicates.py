@@ -35,6 +35,7 @@ OPERATORS = ("eq", "neq", "gt", "gte", "lt", "lte", "between", "in", "not_in",
 
 
 class FilterError(ValueError):
+    """A filter document that cannot be compiled (strict mode)."""
     pass
 
 

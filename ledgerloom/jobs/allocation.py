@@ -76,10 +76,12 @@ SHRED_CUSTOMER_AND_ORG = AllocationRule(
 
 
 def ledger_path(spark: SparkSession, folder: str, gl: bool = False) -> str:
+    """Management ledger table of a folder (instrument or ledger-account grain)."""
     return dataset_folder(spark, folder, "fct_mgmt_ledger" if gl else "fct_mgmt_instrument")
 
 
 def totals_path(spark: SparkSession, folder: str) -> str:
+    """Control-total table of the allocation runs of a folder."""
     return dataset_folder(spark, folder, "batch_run_totals")
 
 
@@ -157,6 +159,7 @@ def shred_all_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
+    """Month-end dates from ``first`` to ``last`` inclusive."""
     out, year, month = [], first.year, first.month
     while (year, month) <= (last.year, last.month):
         nxt = dt.date(year + month // 12, month % 12 + 1, 1)

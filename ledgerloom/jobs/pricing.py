@@ -21,10 +21,12 @@ MONTH_END = dt.date(2025, 6, 30)
 
 
 def priced_path(spark: SparkSession, folder: str) -> str:
+    """Priced instrument table of a folder, partitioned by as_of_date."""
     return dataset_folder(spark, folder, "proc_inst_data_priced")
 
 
 def stats_path(spark: SparkSession, folder: str) -> str:
+    """Pricing run statistics table of a folder."""
     return dataset_folder(spark, folder, "ftp_run")
 
 

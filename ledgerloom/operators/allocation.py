@@ -84,6 +84,7 @@ class Dim:
 
 @dataclass(frozen=True)
 class AllocationRule:
+    """One allocation rule: method, lookup keys, entry mode, elements, filters and output dimensions."""
     rule_id: str
     method: str = "RATIO"
     # (source column, lookup column) pairs; every pair must be equal.
@@ -340,6 +341,7 @@ def entry_array(rule: AllocationRule) -> Column:
 
 
 def ledger_columns(layout: SourceLayout) -> list[str]:
+    """Columns of the management ledger for a source layout."""
     cols = ["as_of_date", "entry_type", "financial_element", "allocation_id", "source_account_id",
             "customer_id", "product_code", "source_org_unit_id", "target_org_unit_id"]
     if layout.transaction:

@@ -18,6 +18,7 @@ TRANSITIONS = (
 
 
 def transition_table(spark: SparkSession) -> DataFrame:
+    """The allowed status changes as a small DataFrame."""
     return spark.createDataFrame(list(TRANSITIONS), "from_status string, to_status string") \
         .withColumn("_allowed", F.lit(True))
 
@@ -63,6 +64,7 @@ def batch_makers(rows: DataFrame, batches: DataFrame | None, batch_id: str) -> l
 
 
 def deletable_batches(batches: DataFrame) -> DataFrame:
+    """Upload batch ids in REJECTED or DRAFT status (may be removed)."""
     return batches.where(F.col("status").isin("REJECTED", "DRAFT")).select(
         F.col("upload_batch_id").alias("_del")).distinct()
 
@@ -73,11 +75,13 @@ def without_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def approved_batches(batches: DataFrame, data_type: str) -> DataFrame:
+    """Approved upload batch ids of one data type."""
     return batches.where((F.col("data_type") == data_type) & (F.col("status") == "APPROVED")).select(
         F.col("upload_batch_id").alias("_ok")).distinct()
 
 
 def rows_of_batches(rows: DataFrame, batch_ids: DataFrame, key: str = "_ok") -> DataFrame:
+    """Rows whose upload batch is among ``batch_ids``."""
     return lookup_join(rows, batch_ids, [("upload_batch_id", key)], how="left_semi")
 
 

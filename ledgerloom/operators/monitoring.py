@@ -64,6 +64,7 @@ def newest_steps(steps: DataFrame, n: int) -> DataFrame:
 
 def counts_by_status(df: DataFrame, source: str, time_col: str, now: dt.datetime,
                      days: int = 7) -> DataFrame:
+    """Rows per status, overall and in the ``days`` before ``now``."""
     start = now - dt.timedelta(days=days)
     recent = (F.col(time_col) >= F.lit(start)) & (F.col(time_col) < F.lit(now))
     return df.groupBy("status").agg(F.count(F.lit(1)).alias("total"),
@@ -73,6 +74,7 @@ def counts_by_status(df: DataFrame, source: str, time_col: str, now: dt.datetime
 
 def rows_on_date(table: DataFrame, name: str, date_col: str, day: dt.date,
                  undated_counts: bool = False) -> DataFrame:
+    """Rows of a table on one date (optionally counting undated rows)."""
     cond = F.col(date_col) == F.lit(day)
     if undated_counts:
         cond = cond | F.col(date_col).isNull()
@@ -81,15 +83,18 @@ def rows_on_date(table: DataFrame, name: str, date_col: str, day: dt.date,
 
 
 def freshness(counts: DataFrame) -> DataFrame:
+    """Alert flag and severity for tables without rows on the date."""
     alert = F.col("rows_on_date") == 0
     return counts.select("table_name", "rows_on_date", alert.alias("alert"),
                          F.when(alert, F.lit("danger")).alias("severity"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames with the same columns."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def order_alerts(alerts: DataFrame) -> DataFrame:
+    """Alerts ordered danger, warning, info."""
     rank = F.when(F.col("severity") == "danger", 0).when(F.col("severity") == "warning", 1).otherwise(2)
     return alerts.orderBy(rank, "category", "detail")

@@ -36,6 +36,7 @@ VIOLATION_COLUMNS = ["upload_batch_id", "rule", "column_name", "value", "violati
 
 @dataclass(frozen=True)
 class NullCheck:
+    """Required columns must hold no nulls."""
     columns: tuple[str, ...]
     severity: str = "error"
     name: str = "null_check"
@@ -43,6 +44,7 @@ class NullCheck:
 
 @dataclass(frozen=True)
 class UniqueKey:
+    """A column value may occur on one row only."""
     column: str
     severity: str = "error"
     name: str = "unique_key"
@@ -50,6 +52,7 @@ class UniqueKey:
 
 @dataclass(frozen=True)
 class DimensionLookup:
+    """Non-null values must exist in a dimension table."""
     column: str
     dim_table: str
     dim_column: str
@@ -59,6 +62,7 @@ class DimensionLookup:
 
 @dataclass(frozen=True)
 class RatioSum:
+    """Ratios of a group must add up to the expected value."""
     group: tuple[str, ...]
     ratio: str = "ratio"
     expected: Decimal = Decimal(1)
@@ -69,6 +73,7 @@ class RatioSum:
 
 @dataclass(frozen=True)
 class NumericRange:
+    """Values must lie within the bounds (nulls are not checked)."""
     column: str
     minimum: Decimal | None = None
     maximum: Decimal | None = None
@@ -82,47 +87,21 @@ def _shape(df: DataFrame, rule, column: str, value, count) -> DataFrame:
                      F.lit(rule.severity).alias("severity"))
 
 
-def null_violations(df: DataFrame, rule: NullCheck) -> DataFrame:
-    counts = df.groupBy(BATCH).agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in rule.columns])
-    long = counts.unpivot([BATCH], list(rule.columns), "_column", "_count").where(F.col("_count") > 0)
-    return long.select(F.col(BATCH), F.lit(rule.name).alias("rule"), F.col("_column").alias("column_name"),
-                       F.lit(None).cast("string").alias("value"),
-                       F.col("_count").cast("bigint").alias("violation_count"),
-                       F.lit(rule.severity).alias("severity"))
-
-
 def unique_violations(df: DataFrame, rule: UniqueKey) -> DataFrame:
+    """Values of the unique-key column on more than one row, per batch."""
     counts = (df.where(F.col(rule.column).isNotNull()).groupBy(BATCH, rule.column).count()
               .where(F.col("count") > 1))
     return _shape(counts, rule, rule.column, F.col(rule.column), F.col("count"))
 
 
-def dimension_violations(df: DataFrame, rule: DimensionLookup, dim: DataFrame) -> DataFrame:
-    values = df.where(F.col(rule.column).isNotNull()).groupBy(BATCH, rule.column).count()
-    known = dim.select(F.col(rule.dim_column).alias("_known")).distinct()
-    unknown = lookup_join(values, known, [(rule.column, "_known")], how="left_anti")
-    return _shape(unknown, rule, rule.column, F.col(rule.column), F.col("count"))
-
-
 def ratio_violations(df: DataFrame, rule: RatioSum) -> DataFrame:
+    """Groups whose ratio sum is off by more than the tolerance, per batch."""
     sums = df.groupBy(BATCH, *rule.group).agg(F.sum(rule.ratio).alias("_sum"), F.count(F.lit(1)).alias("_n"))
     bad = sums.where(F.abs(F.col("_sum") - F.lit(rule.expected)) > F.lit(rule.tolerance))
     key = F.concat_ws("|", *[F.coalesce(F.col(g).cast("string"), F.lit("")) for g in rule.group])
     return _shape(bad, rule, rule.ratio, key, F.col("_n"))
 
 
-def range_violations(df: DataFrame, rule: NumericRange) -> DataFrame:
-    col = F.col(rule.column)
-    parts = []
-    if rule.minimum is not None:
-        parts.append(col < F.lit(rule.minimum))
-    if rule.maximum is not None:
-        parts.append(col > F.lit(rule.maximum))
-    outside = reduce(lambda a, b: a | b, parts)
-    counts = df.groupBy(BATCH).agg(F.count_if(outside).alias("_n")).where(F.col("_n") > 0)
-    return _shape(counts, rule, rule.column, F.lit(None), F.col("_n"))
-
-
 def counted_violations(df: DataFrame, rules) -> DataFrame:
     """Null checks and range checks of all columns in one aggregation pass per batch."""
     aggs, shapes = [], []

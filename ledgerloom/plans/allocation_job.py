@@ -102,6 +102,7 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def ledger_schema(layout: SourceLayout) -> T.StructType:
+    """Schema of the management ledger table for a source layout."""
     types = {"as_of_date": T.DateType(), "source_balance": T.DecimalType(18, 6),
              "allocated_balance": T.DecimalType(18, 6), "allocated_income": T.DecimalType(18, 6),
              "ratio_applied": T.DecimalType(10, 6), "is_orphan": T.BooleanType()}
@@ -111,6 +112,7 @@ def ledger_schema(layout: SourceLayout) -> T.StructType:
 
 def read_ledger(spark: SparkSession, path: str, layout: SourceLayout = INSTRUMENT_SOURCE,
                 rule_id: str | None = None, dates=None) -> DataFrame:
+    """Ledger entries, optionally of one rule and some dates (partition pruned)."""
     df = read_or_empty(spark, path, ledger_schema(layout))
     if rule_id is not None:
         df = df.where(F.col("allocation_id") == rule_id)
@@ -120,6 +122,7 @@ def read_ledger(spark: SparkSession, path: str, layout: SourceLayout = INSTRUMEN
 
 
 def read_totals(spark: SparkSession, path: str, rule_id: str | None = None) -> DataFrame:
+    """Control-total rows, optionally of one rule."""
     df = read_or_empty(spark, path, TOTALS_SCHEMA)
     if rule_id is not None:
         df = df.where(F.col("rule_id") == rule_id)

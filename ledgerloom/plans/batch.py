@@ -40,6 +40,7 @@ LOG_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Step:
+    """One step of a batch definition: a function from the tables so far to one output."""
     task_type: str
     ref_id: str
     run: StepFunction

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class JoinLimits:
+    """Size limits of the lookup join (broadcast size, hot-key threshold, salting)."""
     broadcast_rows: int = 2_000_000     # largest lookup that is broadcast
     hot_key_rows: int = 1_000_000       # source rows per key that count as hot, and rows per salt bucket
     max_hot_keys: int = 10_000          # hot keys salted explicitly (rest: AQE skew join)

@@ -36,6 +36,7 @@ class ExportField:
 
 @dataclass(frozen=True)
 class ExportFormat:
+    """An export file layout: fixed or delimited, fields, header, row filter."""
     export_id: str
     layout: str                       # 'fixed' or 'delimited'
     fields: tuple[ExportField, ...]
@@ -73,6 +74,7 @@ def quote_csv(text: Column, delimiter: str, quote: str) -> Column:
 
 
 def data_line(fmt: ExportFormat) -> Column:
+    """One export line per row, as a Column."""
     if fmt.layout == "fixed":
         return F.concat(*[fit(render(f, F.col(f.source)), f.width) for f in fmt.fields])
     return F.concat_ws(fmt.delimiter, *[quote_csv(render(f, F.col(f.source)), fmt.delimiter, fmt.quote)
@@ -80,6 +82,7 @@ def data_line(fmt: ExportFormat) -> Column:
 
 
 def header_line(fmt: ExportFormat) -> str:
+    """The header line of an export."""
     if fmt.layout == "fixed":
         return "".join(f.header[:f.width].ljust(f.width) for f in fmt.fields)
     return fmt.delimiter.join(f.header for f in fmt.fields)

@@ -34,6 +34,7 @@ INSTRUMENT_ELEMENTS = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of one table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -22,6 +22,7 @@ from ledgerloom.operators import quality as q
 
 @dataclass(frozen=True)
 class UploadColumn:
+    """One uploaded column: name, type and default."""
     name: str
     kind: str                     # 'date', 'integer', 'amount', 'ratio' or 'string'
     default: object = None

@@ -16,7 +16,7 @@ from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources import inbox
 from ledgerloom.sources.tables import MANAGED_TABLES, read_table
 
-NOW = dt.datetime(2026, 1, 2)
+NOW = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
 PROCESSING_DATE = dt.date(2026, 1, 31)
 
 

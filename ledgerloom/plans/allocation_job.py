@@ -132,17 +132,27 @@ def read_totals(spark: SparkSession, path: str, rule_id: str | None = None) -> D
 def run_allocation(spark: SparkSession, rule: AllocationRule, source: DataFrame,
                    lookup: DataFrame | None, as_of, ledger_path: str, totals_path: str,
                    layout: SourceLayout = INSTRUMENT_SOURCE) -> str:
-    """Run ``rule`` for one date; returns the run status (COMPLETED or FAILED)."""
+    """Run ``rule`` for one date; returns the run status (COMPLETED or FAILED).
+
+    The entries are written first; an empty source yields no entries, so no
+    partition is touched.  The control totals are computed once (one row)
+    and written after the entries are committed.  Only when the run left no
+    totals at all is the raw source checked: no rows for the date means
+    FAILED, rows that the rule filtered out mean a COMPLETED run of zero.
+    """
     as_of = _date(as_of)
     dated = source.where(F.col("as_of_date") == F.lit(as_of))
-    if dated.isEmpty():
-        write_partitions(_failed_totals(spark, rule.rule_id, as_of), totals_path,
-                         ["rule_id", "as_of_date"])
-        return "FAILED"
     entries = shred(rule, source, lookup, layout=layout, as_of=as_of)
     write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"])
     written = read_ledger(spark, ledger_path, layout, rule.rule_id, [as_of])
-    totals = control_totals(rule, prepare_source(rule, dated, layout), written)
+    rows = control_totals(rule, prepare_source(rule, dated, layout), written).collect()
+    if rows:
+        totals = spark.createDataFrame(rows, TOTALS_SCHEMA)
+    elif dated.isEmpty():
+        write_partitions(_failed_totals(spark, rule.rule_id, as_of), totals_path, ["rule_id", "as_of_date"])
+        return "FAILED"
+    else:
+        totals = _failed_totals(spark, rule.rule_id, as_of).withColumn("status", F.lit("COMPLETED"))
     write_partitions(totals, totals_path, ["rule_id", "as_of_date"])
     return "COMPLETED"
 

@@ -142,3 +142,13 @@ def test_all_dates_clustered_by_date_gives_same_ledger(spark, scratch):
     for d in dates:
         files = glob.glob(os.path.join(clustered, f"as_of_date={d}", "*", "*.parquet"))
         assert len(files) == 1
+
+
+def test_run_with_all_rows_filtered_is_completed_with_zero(spark, scratch):
+    src = spark.createDataFrame([inst("A1", "CUST-0001", 0, 0), inst("A2", "CUST-0001", 0)],
+                                seed_instruments(spark).schema)
+    ledger, totals = f"{scratch}/ledger", f"{scratch}/totals"
+    assert run_allocation(spark, AllocationRule("R14"), src, seed_ratios(spark), SEED_DATE, ledger, totals) == "COMPLETED"
+    t = read_totals(spark, totals, "R14").first()
+    assert (t.status, t.source_row_count, t.output_row_count, t.source_total) == ("COMPLETED", 0, 0, 0)
+    assert read_ledger(spark, ledger, rule_id="R14").count() == 0

@@ -46,11 +46,13 @@ WORKSPACE_KEY = "spark.ledgerloom.workspace"
 def workspace(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
-    It is the cluster's ``spark.checkpoint.dir``; jobs never fall back to a
-    machine-local folder.  A session started without that setting (a laptop
-    run, tests) names one with :func:`ensure_workspace`.
+    It is the cluster's ``spark.checkpoint.dir`` (or the checkpoint folder
+    set on the context); jobs never fall back to a machine-local folder.  A
+    session started without either (a laptop run, tests) names one with
+    :func:`ensure_workspace`.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORKSPACE_KEY, None)
+    folder = (spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORKSPACE_KEY, None)
+              or spark.sparkContext.getCheckpointDir())
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
     return folder.rstrip("/")

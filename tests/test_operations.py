@@ -77,3 +77,17 @@ def test_delete_rewrites_only_affected_dates(spark, scratch):
     left = sorted(r.account_id for r in spark.read.parquet(path).collect())
     assert left == ["A1", "A3", "A4"]
     assert sorted(glob.glob(os.path.join(path, "as_of_date=2026-02-28", "*.parquet"))) == feb_files
+
+
+def test_status_counts_do_not_depend_on_session_time_zone(spark, data_dir):
+    import os
+
+    from ledgerloom.jobs.operations import status_counts
+    folder = os.path.join(data_dir, "sf0.01")
+    utc = sorted(map(tuple, status_counts(spark, folder).collect()), key=repr)
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(map(tuple, status_counts(spark, folder).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other

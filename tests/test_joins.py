@@ -12,3 +12,24 @@ def test_salted_join_equals_broadcast_join(spark):
         a = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how).collect()), key=repr)
         b = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how, limits=small).collect()), key=repr)
         assert a == b, how
+
+
+def test_salted_join_with_two_keys_and_date_condition(spark):
+    import datetime as dt
+    d1, d2 = dt.date(2026, 1, 31), dt.date(2026, 2, 28)
+    src = spark.createDataFrame([("HOT", "O1", d1 if i % 2 else d2, i) for i in range(200)]
+                                + [("K1", "O2", d1, 1), ("K1", "O3", d2, 2)],
+                                "k string, o string, d date, v int")
+    lkp = spark.createDataFrame([("HOT", "O1", None, "a"), ("HOT", "O1", d1, "b"), ("K1", "O2", d2, "c"),
+                                 ("K1", "O3", None, "e")], "lk string, lo string, ld date, t string")
+
+    def same_date(s, lk):
+        return lk["ld"].isNull() | (lk["ld"] == s["d"])
+
+    small = JoinLimits(broadcast_rows=1, hot_key_rows=30, max_hot_keys=5, salt_buckets=4)
+    pairs = [("k", "lk"), ("o", "lo")]
+    for how in ("left", "inner", "left_anti"):
+        a = sorted(map(tuple, lookup_join(src, lkp, pairs, how=how, extra=same_date).collect()), key=repr)
+        b = sorted(map(tuple, lookup_join(src, lkp, pairs, how=how, extra=same_date, limits=small).collect()),
+                   key=repr)
+        assert a == b, how

@@ -14,6 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.predicates import any_nonzero, member_filter
 from ledgerloom.operators.allocation import (
     INSTRUMENT_SOURCE, LEDGER_GL_SOURCE, AllocationRule, Dim, elements_rule, output_dim_pairs,
     prepare_lookup, prepare_source, shred,
@@ -264,7 +265,6 @@ def element_rows(spark: SparkSession, folder: str, as_of=MONTH_END) -> DataFrame
 def rows_with_money(spark: SparkSession, folder: str, as_of=MONTH_END,
                     columns=("balance", "interest_income", "cost_of_fund")) -> DataFrame:
     """Instrument rows of a date with at least one selected amount not zero (null as 0)."""
-    from ledgerloom.functions.predicates import any_nonzero
     return (read_table(spark, folder, "proc_inst_data")
             .where(F.col("as_of_date") == F.lit(as_of).cast("date"))
             .where(any_nonzero(list(columns)))
@@ -275,7 +275,6 @@ def source_members(spark: SparkSession, folder: str, as_of=MONTH_END,
                    members=(("product_code", ("MORTGAGE", "LOAN_FIXED")),
                             ("org_unit_id", tuple(f"ORG-B{i:03d}" for i in range(1, 7))))) -> DataFrame:
     """Instrument rows of a date whose dimensions are all among the chosen members."""
-    from ledgerloom.functions.predicates import member_filter
     df = (read_table(spark, folder, "proc_inst_data")
           .where(F.col("as_of_date") == F.lit(as_of).cast("date")))
     pred = member_filter({d: list(v) for d, v in members})

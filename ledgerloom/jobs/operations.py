@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.jobs import allocation as alloc
+from ledgerloom.jobs.pricing import price
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.operators import monitoring as mon
-from ledgerloom.operators.allocation import MGMT_LEDGER_SOURCE, AllocationRule
+from ledgerloom.operators.allocation import MGMT_LEDGER_SOURCE, AllocationRule, shred
 from ledgerloom.plans.allocation_job import read_ledger, read_or_empty, run_allocation, write_partitions
 from ledgerloom.plans.batch import Step, run_batch
 from ledgerloom.session import cut_lineage, dataset_folder
@@ -197,7 +199,6 @@ def post_approval_runs(spark: SparkSession, folder: str) -> DataFrame:
     failing (for example no source rows) marks it FAILED and the rules after
     it SKIPPED.
     """
-    from ledgerloom.jobs import allocation as alloc
     rules = {r.rule_id: r for r in (alloc.SHRED_BALANCE, alloc.STATIC_FUNDING_SHARE, alloc.SHRED_FIXED_DIMS)}
     register = read_table(spark, folder, "upload_batch")
     latest = (register.where((F.col("data_type") == "INSTRUMENT") & (F.col("status") == "APPROVED"))
@@ -236,9 +237,6 @@ def _normalise_codes(tables: dict[str, DataFrame]) -> DataFrame:
 
 def batch_with_custom_stage(spark: SparkSession, folder: str, as_of=dt.date(2025, 6, 30)) -> DataFrame:
     """A batch of pricing, a user-supplied clean-up stage, then a customer-ratio shred; its step log."""
-    from ledgerloom.jobs import allocation as alloc
-    from ledgerloom.jobs.pricing import price
-    from ledgerloom.operators.allocation import shred
     lookup = read_table(spark, folder, "ref_static_allocation")
     steps = [
         Step("FTP", "MODEL-1", lambda t: price(spark, folder, as_of), "priced"),
@@ -265,7 +263,6 @@ def chain_on_ledger(spark: SparkSession, folder: str, as_of=dt.date(2025, 6, 30)
     The second rule reads only the first rule's partition, never its own
     earlier output, so running the chain again gives the same ledger.
     """
-    from ledgerloom.jobs import allocation as alloc
     path, tpath = alloc.ledger_path(spark, folder), alloc.totals_path(spark, folder)
     first = alloc.SHRED_BALANCE
     run_allocation(spark, first, read_table(spark, folder, "proc_inst_data"),

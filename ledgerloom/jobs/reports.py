@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.predicates import any_nonzero
-from ledgerloom.jobs.allocation import MONTH_END, SHRED_BALANCE, shred_totals_lazy
+from ledgerloom.jobs.allocation import GL_RECLASS, MONTH_END, SHRED_BALANCE, shred_totals_lazy
 from ledgerloom.operators import reports as rep
-from ledgerloom.operators.allocation import prepare_lookup, shred
+from ledgerloom.operators.allocation import LEDGER_GL_SOURCE, prepare_lookup, shred
 from ledgerloom.plans.joins import lookup_join
 from ledgerloom.sources.tables import read_table
 
@@ -178,8 +178,6 @@ def gl_reclass_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     ``difference`` is non-zero where the org's driver ratios do not add up
     to one.
     """
-    from ledgerloom.jobs.allocation import GL_RECLASS
-    from ledgerloom.operators.allocation import LEDGER_GL_SOURCE
     gl = read_table(spark, folder, "proc_gl_data")
     entries = shred(GL_RECLASS, gl, read_table(spark, folder, "ref_static_distribution"), layout=LEDGER_GL_SOURCE)
     posted = (entries.groupBy("as_of_date", "source_org_unit_id")

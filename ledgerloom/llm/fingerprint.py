@@ -57,17 +57,19 @@ def likeness(one: str, other: str) -> float:
     return max(0.0, 1 - (float(_DIFFERENCE[np.stack(apart)].mean()) + lengths) / UNRELATED)
 
 
-def compare_fingerprints(rows: DataFrame, first: str, others: list[str]) -> DataFrame:
+def compare_fingerprints(rows: DataFrame, first: str, others: list[str], keep: list[str] | None = None) -> DataFrame:
     """Fingerprint the text columns ``first`` and ``others``, and compare ``first`` with each other one.
 
-    Returns doc_id, for every column NAME its fingerprint as NAME_print, and
-    for the others NAME_likeness.  A null text counts as empty.  Every row
+    Returns doc_id, the columns ``keep``, for every text column NAME its
+    fingerprint as NAME_print, and for the others NAME_likeness.  A null text counts as empty.  Every row
     stands for itself, so null or repeated ids and further columns change
     nothing.
     """
+    kept = keep or []
+
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, first):
-            columns = {"doc_id": batch.column("doc_id")}
+            columns = {name: batch.column(name) for name in ("doc_id", *kept)}
             prints = {name: [fingerprint(text) for text in text_column(batch, name).to_pylist()]
                       for name in (first, *others)}
             columns |= {f"{name}_print": pa.array(found, pa.string()) for name, found in prints.items()}
@@ -75,6 +77,6 @@ def compare_fingerprints(rows: DataFrame, first: str, others: list[str]) -> Data
                         for name in others}
             yield pa.RecordBatch.from_pydict(columns)
 
-    schema = ["doc_id long", *(f"{name}_print string" for name in (first, *others)),
+    schema = ["doc_id long", *(f"`{name}` {kind}" for name, kind in rows.select(*kept).dtypes), *(f"{name}_print string" for name in (first, *others)),
               *(f"{name}_likeness double" for name in others)]
-    return rows.select(rows["doc_id"].cast("long"), first, *others).mapInArrow(compare, ", ".join(schema))
+    return rows.select(rows["doc_id"].cast("long"), first, *others, *kept).mapInArrow(compare, ", ".join(schema))

@@ -27,6 +27,7 @@ from ledgerloom.session import cut_lineage
 #: Cells of the table that counts n-grams by hash.  Its size (8 bytes a cell) doesn't depend on the data.
 COUNT_CELLS = 1 << 20
 _BLOCK = 1 << 14  # cells in a row
+_HALF = np.uint64(1 << 63)
 #: Sets to compare whose ids (8 bytes each) are sent to all executors at most.
 BROADCAST_IDS = 1_000_000
 _ODD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
@@ -84,26 +85,34 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return sets
 
 
+def _digest(shingles: np.ndarray) -> int | None:
+    """64 bits that stand for a set; None for an empty one."""
+    return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if len(shingles) else None
+
+
 def _summaries(docs: DataFrame, words: int) -> DataFrame:
-    """A row for each document (its set's size and digest), and per task rows with counts of hashes."""
+    """A row for each document, and per task rows with counts of hashes.
+
+    Of a document's set: its size ``n``, its digest ``of``, and how many hashes are in the lower half (``low``).
+    """
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNT_CELLS, np.int64)
         for batch in slices(batches):
             sets = shingle_sets(text_column(batch), words)
             np.add.at(counts, np.concatenate(sets) % np.uint64(COUNT_CELLS), 1)
-            digests = [hashlib.blake2b(one.tobytes(), digest_size=16).digest() if len(one) else None for one in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": pa.array(map(len, sets), pa.int64()),
-                "of": pa.array(digests, pa.binary()), "block": pa.nulls(len(sets), pa.int32()),
+                "of": pa.array(map(_digest, sets), pa.int64()),
+                "low": pa.array([int(np.searchsorted(one, _HALF)) for one in sets], pa.int64()), "block": pa.nulls(len(sets), pa.int32()),
                 "counts": pa.nulls(len(sets), pa.binary())})
         held = counts.reshape(-1, _BLOCK).astype("<u4")
         blocks = np.flatnonzero(held.any(1))
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(len(blocks), pa.int64()), "n": pa.nulls(len(blocks), pa.int64()),
-            "of": pa.nulls(len(blocks), pa.binary()), "block": pa.array(blocks, pa.int32()),
+            "of": pa.nulls(len(blocks), pa.int64()), "low": pa.nulls(len(blocks), pa.int64()), "block": pa.array(blocks, pa.int32()),
             "counts": pa.array([held[k].tobytes() for k in blocks], pa.binary())})
 
-    return docs.mapInArrow(summarise, "doc_id long, n long, of binary, block int, counts binary")
+    return docs.mapInArrow(summarise, "doc_id long, n long, of long, low long, block int, counts binary")
 
 
 def _count_table(summaries: DataFrame) -> np.ndarray:
@@ -130,22 +139,19 @@ def _first_shingles(docs: DataFrame, words: int, percent: int, counts: np.ndarra
     def first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for batch in slices(batches):
-            found = []
+            found, of = [], []
             for one in shingle_sets(text_column(batch), words):
                 if len(one):
-                    n, of = len(one), hashlib.blake2b(one.tobytes(), digest_size=16).digest()
-                    order = np.lexsort((one, counts[one % np.uint64(COUNT_CELLS)]))[:n - (percent * n + 99) // 100 + 1]
-                    low = int(np.searchsorted(one, np.uint64(1 << 63)))
-                    found.append((one[order].view(np.int64), of, n, low))
-            sizes = np.array([len(one) for one, *_ in found], int)
-            columns = [np.repeat(np.array([row[k] for row in found], np.int32), sizes) for k in (2, 3)]
+                    order = np.lexsort((one, counts[one % np.uint64(COUNT_CELLS)]))
+                    found.append(one[order[:len(one) - (percent * len(one) + 99) // 100 + 1]].view(np.int64))
+                    of.append(_digest(one))
+            sizes = np.array([len(one) for one in found], int)
             yield pa.RecordBatch.from_pydict({
-                "shingle": pa.array(np.concatenate([one for one, *_ in found]) if found else [], pa.int64()),
+                "shingle": pa.array(np.concatenate(found) if found else [], pa.int64()),
                 "place": pa.array(np.concatenate([np.arange(n) for n in sizes]) if found else [], pa.int32()),
-                "n": pa.array(columns[0], pa.int32()), "low": pa.array(columns[1], pa.int32()),
-                "of": pa.array([row[1] for row in found], pa.binary()).take(pa.array(np.repeat(np.arange(len(found)), sizes)))})
+                "of": pa.array(np.repeat(np.array(of, np.int64), sizes))})
 
-    return docs.mapInArrow(first, "shingle long, place int, n int, low int, of binary")
+    return docs.mapInArrow(first, "shingle long, place int, of long")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -180,7 +186,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, roots: DataFrame, words: int, p
                 pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))})
 
     held = cut_lineage(docs.join(ids, "doc_id").select("of", "doc_id", "text")
-                       .mapInArrow(sets, "of binary, doc_id long, shingles array<long>").dropDuplicates(["of"]))
+                       .mapInArrow(sets, "of long, doc_id long, shingles array<long>").dropDuplicates(["of"]))
     one = held.select(F.col("of").alias("a"), F.col("doc_id").alias("root_a"), F.col("shingles").alias("set_a"))
     other = held.select(F.col("of").alias("b"), F.col("doc_id").alias("root_b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -200,16 +206,22 @@ def link_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     no others.  Rows that share a doc_id are judged each by its own text.
     Other columns are ignored.  Equal sets are compared once for all their
     documents, so a large group of copies costs no more than a single text.
+    Sets are equal if 64-bit digests are: of a billion different texts, two
+    are taken for copies with a chance of 3 %.
     """
     docs = docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text")
     summaries = cut_lineage(_summaries(docs, words))
-    documents = summaries.where("block is null").select("doc_id", "n", "of")
-    roots = documents.where("of is not null and doc_id is not null").groupBy("of").agg(F.min("doc_id").alias("root"))
+    documents = summaries.where("block is null").select("doc_id", "n", "of", "low")
+    roots = documents.where("of is not null and doc_id is not null").groupBy("of").agg(
+        F.min("doc_id").alias("root"), F.first("n").alias("n"), F.first("low").alias("low"))
+    # Most n-grams are in one text only; they go before anything else is added to the rest.
     first = _first_shingles(docs, words, percent, _count_table(summaries))
-    heads = (first.groupBy("shingle").agg(F.min(F.struct("place", "of", "n", "low")).alias("head"),
+    repeated = first.groupBy("shingle").count().where("count > 1").select("shingle")
+    lists = cut_lineage(first.join(repeated, "shingle").distinct().join(roots.select("of", "n", "low"), "of"))
+    heads = (lists.groupBy("shingle").agg(F.min(F.struct("place", "of", "n", "low")).alias("head"),
                                           F.min("of").alias("one"), F.max("of").alias("other"))
              .where("one <> other").select("shingle", "head"))
-    lists = cut_lineage(first.join(heads, "shingle").distinct())
+    lists = lists.join(heads, "shingle")
     star = (lists.select(F.struct("of", "place", "n", "low").alias("x"), F.col("head").alias("y"))
             .where((F.col("x.of") != F.col("y.of")) & _may_link("x", "y", percent))
             .select(F.least("x.of", "y.of").alias("a"), F.greatest("x.of", "y.of").alias("b")))

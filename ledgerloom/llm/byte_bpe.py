@@ -18,19 +18,12 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from ledgerloom.llm.batches import slices, text_column
-from ledgerloom.llm.tokens import word_encoder
+from ledgerloom.llm.tokens import byte_characters, word_encoder
 
 #: How texts are split into words before characters are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_characters() -> list[str]:
-    """The character for each byte: itself where it is printable, else one from U+0100 on."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
-
-
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file, by rank."""
     with open(path, "rb") as file:

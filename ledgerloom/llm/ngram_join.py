@@ -13,10 +13,12 @@ pairs before their sets are fetched.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,8 @@ from ledgerloom.llm.batches import slices, text_buffer, text_column
 from ledgerloom.llm.components import connected_components
 from ledgerloom.session import cut_lineage
 
-#: Cells of the table that counts n-grams by hash.  Its size (8 bytes a cell) doesn't depend on the data.
-COUNT_CELLS = 1 << 20
+#: Cells of the table that counts n-grams by hash.  Its size (4 bytes a cell) doesn't depend on the data.
+COUNT_CELLS = 1 << 22
 _BLOCK = 1 << 14  # cells in a row
 _HALF = np.uint64(1 << 63)
 #: Sets to compare whose ids (8 bytes each) are sent to all executors at most.
@@ -96,7 +98,7 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
     Of a document's set: its size ``n``, its digest ``of``, and how many hashes are in the lower half (``low``).
     """
     def summarise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNT_CELLS, np.int64)
+        counts = np.zeros(COUNT_CELLS, np.uint32)
         for batch in slices(batches):
             sets = shingle_sets(text_column(batch), words)
             np.add.at(counts, np.concatenate(sets) % np.uint64(COUNT_CELLS), 1)
@@ -105,12 +107,12 @@ def _summaries(docs: DataFrame, words: int) -> DataFrame:
                 "of": pa.array(map(_digest, sets), pa.int64()),
                 "low": pa.array([int(np.searchsorted(one, _HALF)) for one in sets], pa.int64()), "block": pa.nulls(len(sets), pa.int32()),
                 "counts": pa.nulls(len(sets), pa.binary())})
-        held = counts.reshape(-1, _BLOCK).astype("<u4")
+        held = counts.reshape(-1, _BLOCK)
         blocks = np.flatnonzero(held.any(1))
         yield pa.RecordBatch.from_pydict({
             "doc_id": pa.nulls(len(blocks), pa.int64()), "n": pa.nulls(len(blocks), pa.int64()),
             "of": pa.nulls(len(blocks), pa.int64()), "low": pa.nulls(len(blocks), pa.int64()), "block": pa.array(blocks, pa.int32()),
-            "counts": pa.array([held[k].tobytes() for k in blocks], pa.binary())})
+            "counts": pa.array([zlib.compress(held[k].tobytes(), 1) for k in blocks], pa.binary())})
 
     return docs.mapInArrow(summarise, "doc_id long, n long, of long, low long, block int, counts binary")
 
@@ -121,14 +123,14 @@ def _count_table(summaries: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts").to_pylist()):
-                total[block] = total.get(block, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+                total[block] = total.get(block, 0) + np.frombuffer(zlib.decompress(counts), "<u4").astype(np.int64)
         yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()),
                                           "counts": pa.array([one.tobytes() for one in total.values()], pa.binary())})
 
-    table = np.zeros((COUNT_CELLS // _BLOCK, _BLOCK), np.int64)
+    table = np.zeros((COUNT_CELLS // _BLOCK, _BLOCK), np.uint32)
     rows = summaries.where("block is not null").select("block", "counts").repartition("block")
     for row in rows.mapInArrow(add, "block int, counts binary").collect():
-        table[row.block] = np.frombuffer(row.counts, np.int64)
+        table[row.block] = np.minimum(np.frombuffer(row.counts, np.int64), 0xFFFFFFFF)
     return table.ravel()
 
 
@@ -181,12 +183,14 @@ def _verified(pairs: DataFrame, docs: DataFrame, roots: DataFrame, words: int, p
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = shingle_sets(text_column(batch), words)
+            same = pa.array([_digest(one) for one in found], pa.int64())  # other rows may have the same doc_id
             ends = np.cumsum([0, *map(len, found)])
-            yield pa.RecordBatch.from_pydict({"of": batch.column("of"), "doc_id": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))})
+            yield pa.RecordBatch.from_pydict({
+                "of": batch.column("of"), "doc_id": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(
+                    pa.array(ends, pa.int32()), pa.array(np.concatenate(found).view(np.int64)))}).filter(pc.equal(same, batch.column("of")))
 
     held = cut_lineage(docs.join(ids, "doc_id").select("of", "doc_id", "text")
-                       .mapInArrow(sets, "of long, doc_id long, shingles array<long>").dropDuplicates(["of"]))
+                       .mapInArrow(sets, "of long, doc_id long, shingles array<long>"))
     one = held.select(F.col("of").alias("a"), F.col("doc_id").alias("root_a"), F.col("shingles").alias("set_a"))
     other = held.select(F.col("of").alias("b"), F.col("doc_id").alias("root_b"), F.col("shingles").alias("set_b"))
     shared = F.size(F.array_intersect("set_a", "set_b"))

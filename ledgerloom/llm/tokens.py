@@ -21,6 +21,16 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in a vocabulary: itself, or one from U+0100 on."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(byte if byte in printable else next(others)) for byte in range(256)]
+
+
+_SHOWN = dict(enumerate(byte_characters()))
+
+
 class WordEncoder:
     """Ids of whole texts, asking the library once for each distinct word.
 
@@ -37,6 +47,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._model = self._tokenizer.model
         self._keeps_spaces = keeps_spaces
         self._after_space: dict[str, bytes | None] = {}
         self._whole: dict[str, bytes | None] = {}
@@ -71,8 +82,21 @@ class WordEncoder:
         return None if None in all_ids else b"".join(all_ids)
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [array("I", found.ids).tobytes()
-                for found in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        """Ids of each word.  One of Latin letters alone can't be split, so it goes straight to the merges."""
+        ids: list[bytes | None] = []
+        others = []
+        for word in words:
+            letters = word[1:] if word[:1] == " " else word
+            if letters.isalpha() and max(letters) < "\u0250":
+                if not self._keeps_spaces:
+                    word = letters.lower()
+                shown = word if word.isascii() else word.encode().decode("latin-1")
+                ids.append(array("I", [token.id for token in self._model.tokenize(shown.translate(_SHOWN))]).tobytes())
+            else:
+                ids.append(None)
+                others.append(word)
+        found = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        return [array("I", next(found).ids).tobytes() if one is None else one for one in ids]
 
 
 @lru_cache(maxsize=4)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.predicates import any_nonzero, member_filter
 from ledgerloom.operators.allocation import (
-    INSTRUMENT_SOURCE, LEDGER_GL_SOURCE, AllocationRule, Dim, elements_rule, output_dim_pairs,
+    INSTRUMENT_SOURCE, LEDGER_GL_SOURCE, MONEY, AllocationRule, Dim, elements_rule, output_dim_pairs,
     prepare_lookup, prepare_source, shred,
 )
 from ledgerloom.plans.allocation_job import (
@@ -190,8 +190,8 @@ def shred_control_totals(spark: SparkSession, folder: str, as_of=MONTH_END) -> D
     lookup = read_table(spark, folder, "ref_static_allocation")
     tpath = totals_path(spark, folder)
     run_allocation(spark, SHRED_BALANCE, source, lookup, as_of, ledger_path(spark, folder), tpath)
-    return (read_totals(spark, tpath, SHRED_BALANCE.rule_id)
-            .where(F.col("as_of_date") == F.lit(as_of).cast("date")))
+    totals = read_totals(spark, tpath, SHRED_BALANCE.rule_id).where(F.col("as_of_date") == F.lit(as_of).cast("date"))
+    return totals.withColumns({name: F.col(name).cast(MONEY) for name in ("source_total", "output_total", "variance")})
 
 
 def shred_totals_lazy(spark: SparkSession, folder: str, rule: AllocationRule = SHRED_BALANCE,

@@ -124,8 +124,7 @@ def approve_allocation_upload(spark: SparkSession, folder: str, batch_id: str =
     """
     rows = read_table(spark, folder, "ref_static_allocation")
     register = read_table(spark, folder, "upload_batch")
-    makers = lc.batch_makers(rows, register, batch_id) or lc.batch_makers(rows, None, batch_id)
-    if checker in makers:
+    if lc.is_maker(checker, batch_id, register, rows):
         raise ValueError(f"{checker} made upload {batch_id} and cannot approve it")
     approved = lc.approve_rows(rows, batch_id, checker)
     path = dataset_folder(spark, folder, "ref_static_allocation")

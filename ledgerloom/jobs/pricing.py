@@ -13,7 +13,7 @@ from ledgerloom.operators.allocation import AllocationRule
 from ledgerloom.operators.pricing import (
     PRICED_COLUMNS, effective_rules, price_instruments, run_stats, window_rates,
 )
-from ledgerloom.plans.allocation_job import read_ledger, read_or_empty, run_allocation, write_partitions
+from ledgerloom.plans.allocation_job import read_ledger, read_rows, run_allocation, write_partitions
 from ledgerloom.session import dataset_folder
 from ledgerloom.sources.tables import read_table
 
@@ -46,7 +46,7 @@ def price(spark: SparkSession, folder: str, as_of=None, model_id: int = MODEL) -
 
 def _read_priced(spark, folder, dates=None) -> DataFrame:
     schema = price(spark, folder, MONTH_END).schema
-    df = read_or_empty(spark, priced_path(spark, folder), schema)
+    df = read_rows(spark, priced_path(spark, folder), schema, "account_id")
     if dates is not None:
         df = df.where(F.col("as_of_date").isin(*[F.lit(d).cast("date") for d in dates]))
     return df.select(*PRICED_COLUMNS)
@@ -58,7 +58,8 @@ def price_month(spark: SparkSession, folder: str, as_of=MONTH_END, model_id: int
     Also records the run statistics (processed, matched, skipped).
     """
     priced = price(spark, folder, as_of, model_id)
-    write_partitions(priced, priced_path(spark, folder), ["as_of_date"])
+    scope = spark.range(1).select(F.lit(as_of).cast("date").alias("as_of_date"))
+    write_partitions(priced, priced_path(spark, folder), ["as_of_date"], scope)
     stats = run_stats(_instruments(spark, folder, as_of), read_table(spark, folder, "ftp_model_rule"),
                       model_id).withColumn("ftp_model_id", F.lit(model_id))
     write_partitions(stats, stats_path(spark, folder), ["ftp_model_id", "as_of_date"])
@@ -68,7 +69,10 @@ def price_month(spark: SparkSession, folder: str, as_of=MONTH_END, model_id: int
 def price_all_months(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
     """Price every month-end in one job, each date with its own look-back window."""
     priced = price(spark, folder, None, model_id)
-    write_partitions(priced, priced_path(spark, folder), ["as_of_date"])
+    earlier = _read_priced(spark, folder).select("as_of_date").distinct().collect()  # one row per month-end
+    scope = spark.createDataFrame(earlier, "as_of_date date").unionByName(
+        _instruments(spark, folder, None).select("as_of_date").distinct())
+    write_partitions(priced, priced_path(spark, folder), ["as_of_date"], scope)
     return _read_priced(spark, folder)
 
 

@@ -55,12 +55,13 @@ def approve_rows(rows: DataFrame, batch_id: str, checker: str) -> DataFrame:
             .withColumn("checker_id", F.when(mine, F.lit(checker)).otherwise(F.col("checker_id"))))
 
 
-def batch_makers(rows: DataFrame, batches: DataFrame | None, batch_id: str) -> list[str]:
-    """Maker ids of one batch (from the batch register, else from its rows); bounded list."""
-    source = batches if batches is not None else rows
-    found = (source.where(F.col("upload_batch_id") == batch_id).select("maker_id").distinct()
-             .limit(100).collect())
-    return [r[0] for r in found if r[0] is not None]
+def is_maker(user: str, batch_id: str, register: DataFrame, rows: DataFrame) -> bool:
+    """Whether ``user`` made the upload: by the upload register, or by its rows if that names no maker."""
+    for source in (register, rows):
+        makers = source.where((F.col("upload_batch_id") == batch_id) & F.col("maker_id").isNotNull())
+        if not makers.isEmpty():
+            return not makers.where(F.col("maker_id") == user).isEmpty()
+    return False
 
 
 def deletable_batches(batches: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ def ledger_rollup(entries: DataFrame, dims: tuple[str, ...] = ("target_org_unit_
             .select(*dims, level.cast("int").alias("level"), "total_balance", "total_income"))
 
 
-def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestor_pairs(orgs: DataFrame) -> DataFrame:
     """(org_unit_id, ancestor_id, distance) for every ancestor of every org.
 
     Pointer jumping: each round joins the pairs found so far with themselves,
@@ -47,7 +47,7 @@ def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
              .select("org_unit_id", F.col("parent_id").alias("ancestor_id"), F.lit(1).alias("distance")))
     pairs = cut_lineage(edges.distinct())
     size = pairs.count()
-    for _ in range(max_rounds):
+    while True:
         a = pairs.alias("a")
         b = pairs.alias("b")
         step = (a.join(b, F.col("a.ancestor_id") == F.col("b.org_unit_id"))
@@ -60,7 +60,6 @@ def ancestor_pairs(orgs: DataFrame, max_rounds: int = 64) -> DataFrame:
         if merged_size == size:
             return merged
         pairs, size = merged, merged_size
-    raise RuntimeError("org hierarchy did not converge")
 
 
 def hierarchy_rollup(orgs: DataFrame, balances: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ FAILED control-total row with zero counts.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +23,9 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from ledgerloom.operators.allocation import (
-    INSTRUMENT_SOURCE, MONEY, AllocationRule, SourceLayout, ledger_columns, prepare_source, shred,
+    INSTRUMENT_SOURCE, AllocationRule, SourceLayout, ledger_columns, prepare_source, shred,
 )
+from ledgerloom.session import cut_lineage
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("rule_id", T.StringType()),
@@ -32,10 +34,11 @@ TOTALS_SCHEMA = T.StructType([
     T.StructField("source_row_count", T.LongType()),
     T.StructField("output_row_count", T.LongType()),
     T.StructField("orphan_count", T.LongType()),
-    T.StructField("source_total", T.DecimalType(18, 6)),
-    T.StructField("output_total", T.DecimalType(18, 6)),
-    T.StructField("variance", T.DecimalType(18, 6)),
+    T.StructField("source_total", T.DecimalType(38, 6)),
+    T.StructField("output_total", T.DecimalType(38, 6)),
+    T.StructField("variance", T.DecimalType(38, 6)),
 ])
+TOTAL = T.DecimalType(38, 6)  # sums of money need more digits than the amounts
 TOTALS_COLUMNS = [f.name for f in TOTALS_SCHEMA.fields]
 
 
@@ -54,7 +57,7 @@ def control_totals(rule: AllocationRule, source_rows: DataFrame, entries: DataFr
     counted = F.lit(True) if first is None else (F.col("financial_element") == first)
     src = source_rows.groupBy(F.col("_as_of").alias("as_of_date")).agg(
         F.count(F.lit(1)).alias("source_row_count"),
-        F.sum("_bal").alias("source_total"))
+        F.sum("_e0" if rule.elements else "_bal").alias("source_total"))
     out = entries.groupBy("as_of_date").agg(
         F.count(F.lit(1)).alias("output_row_count"),
         F.sum(F.when(F.col("is_orphan") & counted, 1).otherwise(0)).cast("bigint").alias("orphan_count"),
@@ -68,10 +71,10 @@ def control_totals(rule: AllocationRule, source_rows: DataFrame, entries: DataFr
         F.coalesce("source_row_count", F.lit(0)).cast("bigint").alias("source_row_count"),
         F.coalesce("output_row_count", F.lit(0)).cast("bigint").alias("output_row_count"),
         F.coalesce("orphan_count", F.lit(0)).cast("bigint").alias("orphan_count"),
-        F.coalesce("source_total", F.lit(0)).cast(MONEY).alias("source_total"),
-        F.coalesce("output_total", F.lit(0)).cast(MONEY).alias("output_total"),
+        F.coalesce("source_total", F.lit(0)).cast(TOTAL).alias("source_total"),
+        F.coalesce("output_total", F.lit(0)).cast(TOTAL).alias("output_total"),
         (F.coalesce("source_total", F.lit(0)) - F.coalesce("output_total", F.lit(0)))
-        .cast(MONEY).alias("variance"),
+        .cast(TOTAL).alias("variance"),
     )
 
 
@@ -84,14 +87,35 @@ def _failed_totals(spark: SparkSession, rule_id: str, as_of: dt.date) -> DataFra
                for c in TOTALS_COLUMNS])
 
 
-def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by)
      .parquet(path))
 
 
+def write_partitions(df: DataFrame, path: str, partition_by: list[str], scope: DataFrame | None = None) -> None:
+    """Replace the partitions present in ``df``, and those of every key in ``scope``.
+
+    ``scope`` holds the partition keys that the run covers.  Rows carry the id
+    of the run that wrote them; a key of the scope that still holds rows of
+    another run got none this time, and is overwritten with a single row of
+    nulls.  Readers leave such rows out (see :func:`read_rows`).
+    """
+    if scope is None:
+        _overwrite(df, path, partition_by)
+        return
+    run_id = uuid.uuid4().hex
+    _overwrite(df.withColumn("run_id", F.lit(run_id)), path, partition_by)
+    keys = T.StructType([df.schema[name] for name in partition_by]).add("run_id", T.StringType())
+    stale = cut_lineage(read_or_empty(df.sparkSession, path, keys).where(F.col("run_id") != run_id)
+                        .join(scope.select(*partition_by).distinct(), partition_by, "left_semi")
+                        .select(*partition_by).distinct())
+    if not stale.isEmpty():
+        _overwrite(stale.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema if f.name not in partition_by),
+                                F.lit(None).cast("string").alias("run_id")), path, partition_by)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path`` with ``schema`` (StructType or DDL text), or an empty frame when
     nothing was written there yet."""
@@ -101,6 +125,15 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_rows(spark: SparkSession, path: str, schema, never_null: str) -> DataFrame:
+    """Rows of a table written with a scope: those where the column ``never_null`` has a value."""
+    return read_or_empty(spark, path, schema).where(F.col(never_null).isNotNull())
+
+
+def _scope(spark: SparkSession, rule_id: str, dates) -> DataFrame:
+    return spark.createDataFrame([(d, rule_id) for d in dates], "as_of_date date, allocation_id string")
+
+
 def ledger_schema(layout: SourceLayout) -> T.StructType:
     """Schema of the management ledger table for a source layout."""
     types = {"as_of_date": T.DateType(), "source_balance": T.DecimalType(18, 6),
@@ -113,7 +146,7 @@ def ledger_schema(layout: SourceLayout) -> T.StructType:
 def read_ledger(spark: SparkSession, path: str, layout: SourceLayout = INSTRUMENT_SOURCE,
                 rule_id: str | None = None, dates=None) -> DataFrame:
     """Ledger entries, optionally of one rule and some dates (partition pruned)."""
-    df = read_or_empty(spark, path, ledger_schema(layout))
+    df = read_rows(spark, path, ledger_schema(layout), "entry_type")
     if rule_id is not None:
         df = df.where(F.col("allocation_id") == rule_id)
     if dates is not None:
@@ -134,8 +167,8 @@ def run_allocation(spark: SparkSession, rule: AllocationRule, source: DataFrame,
                    layout: SourceLayout = INSTRUMENT_SOURCE) -> str:
     """Run ``rule`` for one date; returns the run status (COMPLETED or FAILED).
 
-    The entries are written first; an empty source yields no entries, so no
-    partition is touched.  The control totals are computed once (one row)
+    The entries are written first and replace those of any earlier run for the
+    date, also when there are none this time.  The control totals are computed once (one row)
     and written after the entries are committed.  Only when the run left no
     totals at all is the raw source checked: no rows for the date means
     FAILED, rows that the rule filtered out mean a COMPLETED run of zero.
@@ -143,7 +176,7 @@ def run_allocation(spark: SparkSession, rule: AllocationRule, source: DataFrame,
     as_of = _date(as_of)
     dated = source.where(F.col("as_of_date") == F.lit(as_of))
     entries = shred(rule, source, lookup, layout=layout, as_of=as_of)
-    write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"])
+    write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"], _scope(spark, rule.rule_id, [as_of]))
     written = read_ledger(spark, ledger_path, layout, rule.rule_id, [as_of])
     rows = control_totals(rule, prepare_source(rule, dated, layout), written).collect()
     if rows:
@@ -198,7 +231,11 @@ def run_allocation_all_dates(spark: SparkSession, rule: AllocationRule, source:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in source.columns]), F.lit(date_buckets))
         source = source.repartition(F.col("as_of_date"), bucket)
     entries = shred(rule, source, lookup, layout=layout, as_of=None)
-    write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"])
+    # One row per month-end; dates that left the source since an earlier run are covered too.
+    earlier = [row[0] for row in read_ledger(spark, ledger_path, layout, rule.rule_id).select("as_of_date").distinct().collect()]
+    scope = _scope(spark, rule.rule_id, earlier).unionByName(
+        source.select("as_of_date", F.lit(rule.rule_id).alias("allocation_id")).distinct())
+    write_partitions(entries, ledger_path, ["as_of_date", "allocation_id"], scope)
     written = read_ledger(spark, ledger_path, layout, rule.rule_id)
     totals = control_totals(rule, prepare_source(rule, source, layout), written)
     write_partitions(totals, totals_path, ["rule_id", "as_of_date"])

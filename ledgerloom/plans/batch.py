@@ -71,7 +71,7 @@ def run_batch(spark: SparkSession, execution_id: str, steps: list[Step],
             status, error = "COMPLETED", None
         except Exception as exc:
             failed = True
-            status, error, rows = "FAILED", f"{type(exc).__name__}: {str(exc)[:500]}", None
+            status, error, rows = "FAILED", f"{type(exc).__name__}: {exc}", None
         finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log.append((execution_id, order, step.task_type, step.ref_id, step.continue_on_error,
                     status, rows, started, finished, error))

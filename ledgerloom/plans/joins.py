@@ -22,7 +22,6 @@ class JoinLimits:
     """Size limits of the lookup join (broadcast size, hot-key threshold, salting)."""
     broadcast_rows: int = 2_000_000     # largest lookup that is broadcast
     hot_key_rows: int = 1_000_000       # source rows per key that count as hot, and rows per salt bucket
-    max_hot_keys: int = 10_000          # hot keys salted explicitly (rest: AQE skew join)
     salt_buckets: int = 100_000         # most buckets one hot key is split into
 
 
@@ -59,23 +58,20 @@ def lookup_join(source: DataFrame, lookup: DataFrame, pairs: list[tuple[str, str
 def _salted_join(source, lookup, pairs, how, extra, limits):
     src_keys = [s for s, _ in pairs]
     lkp_keys = [k for _, k in pairs]
-    # Exact per-key counts with map-side partial aggregation; only the top
-    # keys above the threshold come back, so the hot list is bounded
-    # (max_hot_keys rows) and safe to broadcast.  A hot key is split into
-    # about one bucket per hot_key_rows source rows.
+    # Exact per-key counts with map-side partial aggregation; the hot list has
+    # at most one key per hot_key_rows source rows, and Spark chooses how to
+    # join it.  A hot key is split into about one bucket per hot_key_rows rows.
     hot = (source.groupBy(*src_keys).count()
            .where(F.col("count") >= limits.hot_key_rows)
-           .orderBy(F.col("count").desc())
-           .limit(limits.max_hot_keys)
            .select(*src_keys, F.least(F.ceil(F.col("count") / limits.hot_key_rows),
                                       F.lit(limits.salt_buckets)).cast("int").alias("_buckets")))
     row_hash = F.xxhash64(*[F.col(c) for c in source.columns])
-    salted_src = (source.join(F.broadcast(hot), src_keys, "left")
+    salted_src = (source.join(hot, src_keys, "left")
                   .withColumn("_salt", F.when(F.col("_buckets").isNotNull(), F.pmod(row_hash, F.col("_buckets")))
                               .otherwise(F.lit(0)))
                   .drop("_buckets"))
     hot_l = hot.select(*[F.col(s).alias(k) for s, k in pairs], "_buckets")
-    salted_lkp = (lookup.join(F.broadcast(hot_l), lkp_keys, "left")
+    salted_lkp = (lookup.join(hot_l, lkp_keys, "left")
                   .withColumn("_lkp_salt", F.explode(
                       F.when(F.col("_buckets").isNotNull(), F.sequence(F.lit(0), F.col("_buckets") - 1))
                       .otherwise(F.array(F.lit(0)))))

@@ -62,6 +62,9 @@ def start_inbox_ingest(spark: SparkSession, inbox_folder: str, staging_path: str
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
              .option("maxFilesPerTrigger", max_files)
              .option("recursiveFileLookup", "true")
+             # Files may arrive weeks late, and a name once loaded stays loaded; by
+             # default both are forgotten after seven days.
+             .option("maxFileAge", "36500d")
              .load(inbox_folder)
              .select("path", "content"))
     writer = (files.writeStream

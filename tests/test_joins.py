@@ -7,7 +7,7 @@ def test_salted_join_equals_broadcast_join(spark):
                                 "k string, v int")
     lkp = spark.createDataFrame([("HOT", "a"), ("HOT", "b"), ("K1", "c"), ("K2", "d"), ("K2", "d")],
                                 "lk string, t string")
-    small = JoinLimits(broadcast_rows=1, hot_key_rows=50, max_hot_keys=10, salt_buckets=5)
+    small = JoinLimits(broadcast_rows=1, hot_key_rows=50, salt_buckets=5)
     for how in ("left", "inner", "left_anti", "left_semi"):
         a = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how).collect()), key=repr)
         b = sorted(map(tuple, lookup_join(src, lkp, [("k", "lk")], how=how, limits=small).collect()), key=repr)
@@ -26,7 +26,7 @@ def test_salted_join_with_two_keys_and_date_condition(spark):
     def same_date(s, lk):
         return lk["ld"].isNull() | (lk["ld"] == s["d"])
 
-    small = JoinLimits(broadcast_rows=1, hot_key_rows=30, max_hot_keys=5, salt_buckets=4)
+    small = JoinLimits(broadcast_rows=1, hot_key_rows=30, salt_buckets=4)
     pairs = [("k", "lk"), ("o", "lo")]
     for how in ("left", "inner", "left_anti"):
         a = sorted(map(tuple, lookup_join(src, lkp, pairs, how=how, extra=same_date).collect()), key=repr)

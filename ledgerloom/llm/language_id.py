@@ -58,6 +58,8 @@ class LanguageModels:
     def __init__(self, texts: dict[str, list[str]]) -> None:
         """``texts``: for each language, the texts to learn from; every fifth calibrates."""
         self.languages = sorted(texts)
+        if not texts:
+            return
         learned = [self._model([t for k, t in enumerate(texts[x]) if k % 5 or len(texts[x]) < 5]) for x in self.languages]
         self._tables = [self._merged([model[order] for model in learned]) for order in range(ORDER)]
         held = [(k, self.bits(letters(t))) for k, x in enumerate(self.languages)

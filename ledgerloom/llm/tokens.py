@@ -87,9 +87,11 @@ class WordEncoder:
         others = []
         for word in words:
             letters = word[1:] if word[:1] == " " else word
+            if not self._keeps_spaces:
+                letters = letters.lower()  # can part a letter from its accent, which isn't a letter
             if letters.isalpha() and max(letters) < "\u0250":
                 if not self._keeps_spaces:
-                    word = letters.lower()
+                    word = letters
                 shown = word if word.isascii() else word.encode().decode("latin-1")
                 ids.append(array("I", [token.id for token in self._model.tokenize(shown.translate(_SHOWN))]).tobytes())
             else:

@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slices, text_column
@@ -25,7 +25,7 @@ SPAN, DECAY = 5, 0.8
 #: Power of the likeness of words, so that slight ones add up to little.
 POWER = 2
 #: Landmarks typical of toxic documents, and of others.
-TOXIC_LANDMARKS, OTHER_LANDMARKS = 96, 32
+TOXIC_LANDMARKS, OTHER_LANDMARKS = 192, 32
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 #: Distinct words whose values a worker remembers; at more, it starts afresh.
@@ -41,8 +41,10 @@ def plain(word: str) -> str:
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all words: number of the word, hash of three letters in order, and weight by their span.
 
-    Weights of a word have the length 1.
+    Weights of a word have the length 1.  A mark before the first letter counts
+    as a letter, since how a word begins tells more than how it goes on.
     """
+    words = [f"^{word}" for word in words]
     codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64) + 1
     word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
     owners, hashes, weights = [], [], []
@@ -176,19 +178,21 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self._slope * (value + self._offset) + self._shift, -30, 30))))
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_per_label: int = 1000) -> ToxicityModel:
-    """Fit the machine on at most ``most_per_label`` documents with each label ``toxic``.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1000) -> ToxicityModel:
+    """Fit the machine on about ``per_label`` documents with each label ``toxic``, or on all if there are fewer.
 
-    They are chosen by a hash of doc_id among the labelled rows where
-    ``learn_from`` (a condition on doc_id) is true, so that the memory of the
-    driver stays bounded.  Null labels are left out.
+    A hash of doc_id draws them among the labelled rows where ``learn_from``
+    (a condition on doc_id) is true, so that the memory of the driver stays
+    bounded.  Null labels are left out; of rows with the same doc_id, the least
+    text counts.
     """
-    drawn = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (labels.where(learn_from & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .withColumn("drawn", F.row_number().over(drawn)).where(F.col("drawn") <= most_per_label)
-              .select("doc_id", "toxic"))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow()
-            .sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_pydict())
+    labelled = (labels.where(learn_from & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+                .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    held = {row["toxic"]: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, per_label / held.get(1, 1)).otherwise(per_label / held.get(0, 1))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # some thousand rows at most
+            .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id").to_pydict())
     return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"])
 
 

@@ -59,7 +59,7 @@ def test_fingerprints_tell_edited_from_other_texts(spark):
 
 
 def test_records_come_back_in_order(spark, scratch):
-    texts = ["Some words, twice", "Some words, twice", "", None, "ÄÖ é", "long " * 20_000] + [_prose("yy", 9) for _ in range(50)]
+    texts = ["Some words, twice", "Some words, twice", "", None, "ÄÖ é", "İstanbul xİy", "long " * 20_000] + [_prose("yy", 9) for _ in range(50)]
     docs = spark.createDataFrame([(k * 3, text, 1) for k, text in enumerate(texts)], "doc_id long, text string, width int").repartition(5)
     write_token_records(docs, f"{scratch}/a", read_tokenizer("word_bpe_49k.json"), end_id=1)
     found = read_token_records(read_index(spark, f"{scratch}/a"), f"{scratch}/a").orderBy("doc_id").collect()

@@ -179,7 +179,7 @@ def promote_instrument_uploads(spark: SparkSession, folder: str) -> DataFrame:
     todo = approved.join(done, approved["_ok"] == done["_done"], "left_anti")
     todo = cut_lineage(todo)
     if not todo.isEmpty():
-        rows = lc.rows_of_batches(staging, todo).select(*PROMOTED_COLUMNS)
+        rows = lc.rows_of_batches(staging, todo)
         write_partitions(rows, processing, ["upload_batch_id"])
         marks = todo.select(F.col("_ok").alias("upload_batch_id"), F.lit("PROCESSED").alias("status"))
         write_partitions(marks, status_path, ["upload_batch_id"])

@@ -75,7 +75,8 @@ def dataset_folder(spark: SparkSession, source_folder: str, area: str) -> str:
     Outputs of different input folders never mix: the folder name carries a
     short digest of the input location.
     """
-    digest = hashlib.sha1(os.path.abspath(source_folder).encode()).hexdigest()[:12]
+    source = source_folder.rstrip("/") if "://" in source_folder else os.path.abspath(source_folder)
+    digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     return f"{workspace(spark)}/ledgerloom/{digest}/{area}"
 
 

@@ -40,7 +40,7 @@ def table_path(folder: str, name: str) -> str:
 
 # Fact tables: the large sources of the heavy jobs.  Lookup and dimension
 # tables are read as they are (they are broadcast or aggregated directly).
-FACT_TABLES = ("proc_inst_data", "proc_gl_data", "inbox_lines")
+FACT_TABLES = ("proc_inst_data", "proc_gl_data", "inbox_lines", "inbox_fixed_lines")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

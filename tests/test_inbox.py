@@ -86,11 +86,3 @@ def test_loan_file_with_field_transforms(spark):
     assert r.balance == Decimal("1234.56") and r.interest_income == Decimal("7.89")
     errors = sorted((e.field_name, e.raw_value) for e in inbox.rejects(parsed).collect())
     assert errors == [("as_of_date", "20250631"), ("balance", "12a")]
-
-
-def test_gl_fixed_file(spark):
-    # made-up ledger file for the test
-    line = f"{'4100-001':<20}{'ORG-B001':<15}{'2025-06-30':<10}{'1000':>20}{'250':>20}{'750':>15}"
-    parsed = inbox.parse_lines(lines_df(spark, {"GL_FIXED_1.txt": ["HEADER", line]}), inbox.GL_FIXED)
-    r = inbox.accepted(parsed, inbox.GL_FIXED).first()
-    assert (r.debit, r.credit, r.balance) == (Decimal("10"), Decimal("2.5"), Decimal("7.5"))

@@ -120,13 +120,17 @@ def approve_allocation_upload(spark: SparkSession, folder: str, batch_id: str =
                               checker: str = CHECKER) -> DataFrame:
     """Approve every ratio row of one upload, stamping the checker, and rewrite the table.
 
+    Approvals are kept in a table of their own, so that earlier ones stay in force.
     Refused (ValueError) when the checker is the upload's maker.
     """
     rows = read_table(spark, folder, "ref_static_allocation")
     register = read_table(spark, folder, "upload_batch")
     if lc.is_maker(checker, batch_id, register, rows):
         raise ValueError(f"{checker} made upload {batch_id} and cannot approve it")
-    approved = lc.approve_rows(rows, batch_id, checker)
+    approvals = dataset_folder(spark, folder, "ratio_approvals")
+    schema = "upload_batch_id string, approved_by string"
+    write_partitions(spark.createDataFrame([(batch_id, checker)], schema), approvals, ["upload_batch_id"])
+    approved = lc.approve_rows(rows, read_or_empty(spark, approvals, schema))
     path = dataset_folder(spark, folder, "ref_static_allocation")
     approved.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(

@@ -48,11 +48,15 @@ def apply_transitions(spark: SparkSession, batches: DataFrame, requests: DataFra
                          reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-def approve_rows(rows: DataFrame, batch_id: str, checker: str) -> DataFrame:
-    """All rows; those of ``batch_id`` become APPROVED with ``checker`` stamped."""
-    mine = F.col("upload_batch_id") == batch_id
-    return (rows.withColumn("status", F.when(mine, F.lit("APPROVED")).otherwise(F.col("status")))
-            .withColumn("checker_id", F.when(mine, F.lit(checker)).otherwise(F.col("checker_id"))))
+def approve_rows(rows: DataFrame, approvals: DataFrame) -> DataFrame:
+    """All rows; those of approved uploads become APPROVED, with their checker stamped.
+
+    ``approvals`` has one row per approved upload: upload_batch_id, approved_by.
+    """
+    given = F.col("approved_by").isNotNull()
+    return (rows.join(approvals, "upload_batch_id", "left")
+            .withColumn("status", F.when(given, F.lit("APPROVED")).otherwise(F.col("status")))
+            .withColumn("checker_id", F.coalesce("approved_by", "checker_id")).select(rows.columns))
 
 
 def is_maker(user: str, batch_id: str, register: DataFrame, rows: DataFrame) -> bool:

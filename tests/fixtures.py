@@ -19,23 +19,23 @@ RULE_SCHEMA = ("id bigint, ftp_model_id bigint, product_code string, component s
                "is_active boolean")
 
 D = Decimal
-SEED_DATE = dt.date(2026, 1, 1)
+SEED_DATE = dt.date(2025, 9, 30)
 
 
-def inst(account, customer, balance, income=None, org="ORG-001", product="PROD-LON", date=SEED_DATE, txn=None,
+def inst(account, customer, balance, income=None, org="NORTH", product="BRIDGE", date=SEED_DATE, txn=None,
          batch="UB-1"):
     return (batch, date, txn, account, customer, product, org, D(str(balance)),
             None if income is None else D(str(income)), None, None, None, None, None, None, None, None,
             dt.datetime(2026, 1, 2))
 
 
-def ratio(customer, target, value, source="ORG-001", date=None, status="APPROVED", alloc_id="alloc-test-001"):
+def ratio(customer, target, value, source="NORTH", date=None, status="APPROVED", alloc_id="north-south"):
     return (alloc_id, customer, source, target, D(str(value)), date, status, "maker", "checker", "UBA-1")
 
 
 def seed_instruments(spark, extra=()):
-    return spark.createDataFrame([inst("ACC-0001", "CUST-0001", 100000, 500), *extra], INST_SCHEMA)
+    return spark.createDataFrame([inst("SAVER-7", "MILL-LTD", 80000, 640), *extra], INST_SCHEMA)
 
 
 def seed_ratios(spark, extra=()):
-    return spark.createDataFrame([ratio("CUST-0001", "ORG-002", "0.4"), *extra], ALLOC_SCHEMA)
+    return spark.createDataFrame([ratio("MILL-LTD", "SOUTH", "0.25"), *extra], ALLOC_SCHEMA)

@@ -21,22 +21,22 @@ def test_ratio_both_per_element(spark):
     assert len(got) == 12
     debit = {r.financial_element: r for r in got if r.entry_type == "DEBIT"}
     credit = {r.financial_element: r for r in got if r.entry_type == "CREDIT"}
-    assert debit["BAL"].allocated_balance == D("40000") and debit["BAL"].target_org_unit_id == "ORG-002"
-    assert debit["II"].allocated_balance == D("200")
+    assert debit["BAL"].allocated_balance == D("20000") and debit["BAL"].target_org_unit_id == "SOUTH"
+    assert debit["II"].allocated_balance == D("160")
     assert all(debit[e].allocated_balance == 0 for e in ("COF", "LP", "CLP", "BUF"))
     assert all(credit[e].allocated_balance == -debit[e].allocated_balance for e in debit)
-    assert {r.target_org_unit_id for r in credit.values()} == {"ORG-001"}
+    assert {r.target_org_unit_id for r in credit.values()} == {"NORTH"}
 
 
 def test_single_balance_column_and_orphan(spark):
-    src = seed_instruments(spark, [inst("ACC-0002", "CUST-0002", 900)])
+    src = seed_instruments(spark, [inst("SAVER-8", "BAKER", 900)])
     entries = shred(AllocationRule("R2"), src, seed_ratios(spark), as_of=SEED_DATE)
     got = rows(entries, "entry_type", "source_account_id", "target_org_unit_id", "allocated_balance",
                "allocated_income", "ratio_applied", "is_orphan")
     assert got == [
-        ("CREDIT", "ACC-0001", "ORG-001", D("-40000"), D("-200"), D("0.4"), False),
-        ("DEBIT", "ACC-0001", "ORG-002", D("40000"), D("200"), D("0.4"), False),
-        ("DEBIT", "ACC-0002", "ORG-001", D("900"), D("0"), D("1"), True),
+        ("CREDIT", "SAVER-7", "NORTH", D("-20000"), D("-160"), D("0.25"), False),
+        ("DEBIT", "SAVER-7", "SOUTH", D("20000"), D("160"), D("0.25"), False),
+        ("DEBIT", "SAVER-8", "NORTH", D("900"), D("0"), D("1"), True),
     ]
 
 
@@ -44,7 +44,7 @@ def test_static_fixed_ratio_debit_only(spark):
     rule = AllocationRule("R3", method="STATIC", fixed_ratio=Decimal("0.25"), entry_mode="DEBIT_ONLY")
     got = shred(rule, seed_instruments(spark), None, as_of=SEED_DATE).collect()
     assert len(got) == 1
-    assert got[0].allocated_balance == D("25000") and got[0].target_org_unit_id == "ORG-001"
+    assert got[0].allocated_balance == D("20000") and got[0].target_org_unit_id == "NORTH"
     zero = AllocationRule("R4", method="STATIC", fixed_ratio=Decimal("0"), entry_mode="DEBIT_ONLY")
     assert shred(zero, seed_instruments(spark), None, as_of=SEED_DATE).first().allocated_balance == 0
 
@@ -55,7 +55,7 @@ def test_static_rule_rejects_lookup_dims():
 
 
 def test_credit_only_keeps_orphans_as_debits(spark):
-    src = seed_instruments(spark, [inst("ACC-0002", "CUST-0002", 900)])
+    src = seed_instruments(spark, [inst("SAVER-8", "BAKER", 900)])
     entries = shred(AllocationRule("R6", entry_mode="CREDIT_ONLY"), src, seed_ratios(spark), as_of=SEED_DATE)
     assert rows(entries, "entry_type", "is_orphan") == [("CREDIT", False), ("DEBIT", True)]
 
@@ -69,13 +69,13 @@ def test_aggregate_keeps_null_keys(spark):
 
 
 def test_repeated_lookup_rows_each_count_and_dates(spark):
-    lk = seed_ratios(spark, [ratio("CUST-0001", "ORG-002", "0.4"),
-                             ratio("CUST-0001", "ORG-003", "0.2", date=SEED_DATE),
-                             ratio("CUST-0001", "ORG-004", "0.2", date=dt.date(2025, 1, 1)),
-                             ratio("CUST-0001", "ORG-005", "0.2", status="PENDING")])
+    lk = seed_ratios(spark, [ratio("MILL-LTD", "SOUTH", "0.25"),
+                             ratio("MILL-LTD", "ORG-003", "0.2", date=SEED_DATE),
+                             ratio("MILL-LTD", "ORG-004", "0.2", date=dt.date(2025, 1, 1)),
+                             ratio("MILL-LTD", "ORG-005", "0.2", status="PENDING")])
     entries = shred(AllocationRule("R8"), seed_instruments(spark), lk, as_of=SEED_DATE)
     debits = rows(entries.where("entry_type = 'DEBIT'"), "target_org_unit_id")
-    assert debits == [("ORG-002",), ("ORG-002",), ("ORG-003",)]
+    assert debits == [("ORG-003",), ("SOUTH",), ("SOUTH",)]
 
 
 def test_conservation_invariants(spark):
@@ -92,7 +92,7 @@ def test_conservation_invariants(spark):
 
 
 def test_job_writes_idempotently_and_fails_on_empty(spark, scratch):
-    src = seed_instruments(spark, [inst("ACC-0002", "CUST-0002", 900)])
+    src = seed_instruments(spark, [inst("SAVER-8", "BAKER", 900)])
     lk = seed_ratios(spark)
     ledger, totals = f"{scratch}/ledger", f"{scratch}/totals"
     rule = AllocationRule("R10")
@@ -104,7 +104,7 @@ def test_job_writes_idempotently_and_fails_on_empty(spark, scratch):
     assert read_ledger(spark, ledger).count() == 6
     t = read_totals(spark, totals, "R10").first()
     assert (t.source_row_count, t.output_row_count, t.orphan_count) == (2, 3, 1)
-    assert t.source_total == D("100900") and t.output_total == D("40900") and t.variance == D("60000")
+    assert t.source_total == D("80900") and t.output_total == D("20900") and t.variance == D("60000")
     assert run_allocation(spark, rule, src, lk, dt.date(2020, 1, 31), ledger, totals) == "FAILED"
     failed = read_totals(spark, totals, "R10").where(F.col("as_of_date") == dt.date(2020, 1, 31)).first()
     assert failed.status == "FAILED" and failed.source_row_count == 0
@@ -113,7 +113,7 @@ def test_job_writes_idempotently_and_fails_on_empty(spark, scratch):
 
 def test_restart_skips_completed_dates(spark, scratch):
     dates = [dt.date(2026, 1, 31), dt.date(2026, 2, 28)]
-    src = spark.createDataFrame([inst("A1", "CUST-0001", 100, date=d) for d in dates],
+    src = spark.createDataFrame([inst("A1", "MILL-LTD", 100, date=d) for d in dates],
                                 seed_instruments(spark).schema)
     lk = seed_ratios(spark)
     ledger, totals = f"{scratch}/ledger", f"{scratch}/totals"
@@ -145,7 +145,7 @@ def test_all_dates_clustered_by_date_gives_same_ledger(spark, scratch):
 
 
 def test_run_with_all_rows_filtered_is_completed_with_zero(spark, scratch):
-    src = spark.createDataFrame([inst("A1", "CUST-0001", 0, 0), inst("A2", "CUST-0001", 0)],
+    src = spark.createDataFrame([inst("A1", "MILL-LTD", 0, 0), inst("A2", "MILL-LTD", 0)],
                                 seed_instruments(spark).schema)
     ledger, totals = f"{scratch}/ledger", f"{scratch}/totals"
     assert run_allocation(spark, AllocationRule("R14"), src, seed_ratios(spark), SEED_DATE, ledger, totals) == "COMPLETED"

@@ -91,3 +91,16 @@ def test_status_counts_do_not_depend_on_session_time_zone(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_second_approval_keeps_the_first(spark, data_dir):
+    import os
+
+    from ledgerloom.jobs.operations import approve_allocation_upload
+    folder = os.path.join(data_dir, "sf0.001")
+    uploads = [row[0] for row in spark.read.parquet(f"{folder}/ref_static_allocation.parquet")
+               .select("upload_batch_id").distinct().orderBy("upload_batch_id").limit(2).collect()]
+    for upload in uploads:
+        rows = approve_allocation_upload(spark, folder, upload, "checker of the test")
+    mine = rows.where(rows["upload_batch_id"].isin(uploads))
+    assert mine.count() and mine.where("status = 'APPROVED' and checker_id = 'checker of the test'").count() == mine.count()

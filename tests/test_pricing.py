@@ -8,17 +8,17 @@ def rate(day, value, code="SWAP_RATE", term=5, mult="Y", status="APPROVED"):
     return (day, code, term, mult, D(str(value)), status, "m", "c", "UBR-1")
 
 
-def rule(id_, product="PROD-LON", component="COF", active=True, model=1, code="SWAP_RATE", period=1, unit="M"):
+def rule(id_, product="BRIDGE", component="COF", active=True, model=1, code="SWAP_RATE", period=1, unit="M"):
     return (id_, model, product, component, "MOVING_AVG", code, 5, "Y", period, unit, active)
 
 
 def test_cost_of_fund_golden(spark):
-    inst_df = spark.createDataFrame([inst("ACC-0001", "CUST-0001", 100000, 500)], INST_SCHEMA)
-    rates = spark.createDataFrame([rate(dt.date(2026, 1, 1), "0.04")], RATE_SCHEMA)
+    inst_df = spark.createDataFrame([inst("SAVER-7", "MILL-LTD", 80000, 640)], INST_SCHEMA)
+    rates = spark.createDataFrame([rate(dt.date(2025, 9, 30), "0.073")], RATE_SCHEMA)
     rules = spark.createDataFrame([rule(1)], RULE_SCHEMA)
     out = price_instruments(inst_df, rules, rates, 1).first()
-    assert out.base_rate == D("0.04")
-    assert out.cost_of_fund == D("339.726027")
+    assert out.base_rate == D("0.073")
+    assert out.cost_of_fund == D("480")
     assert out.lp_rate is None and out.lp_amount is None and out.buffer_amount is None
 
 

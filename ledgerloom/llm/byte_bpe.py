@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -114,14 +115,17 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     text has U+FFFD for it.  Null ids count as none.
     """
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _bytes_by_id(tokenizer)
+        table = pa.array(_bytes_by_id(tokenizer), pa.binary())
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 part = batch.slice(begin, 500)
-                data = [b"".join(map(table.__getitem__, ids or ())) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), table.take(ids.flatten()))
+                data = pc.binary_join(tokens, b"")
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"), "ids": part.column("ids"), "data": pa.array(data, pa.binary()),
-                    "text": pa.array([one.decode(errors="replace") for one in data], pa.string())})
+                    "doc_id": part.column("doc_id"), "ids": ids, "data": data,
+                    "text": pa.array([one.decode(errors="replace") for one in data.to_pylist()], pa.string())})
 
     return encoded.select(encoded["doc_id"].cast("long"), encoded["ids"].cast("array<int>")).mapInArrow(
         decode, "doc_id long, ids array<int>, data binary, text string")

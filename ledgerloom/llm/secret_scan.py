@@ -27,11 +27,19 @@ class Rule(NamedTuple):
     least: int
 
 
+#: What may stand between the lines of a key: white space (also escaped), quotes, and marks of quotations and comments.
+_BETWEEN = r"""(?:\\[nrt]|<br\x20?/?>|[\x20\t\r\n"'>#*+,;|\\])"""
+_HEADER = r"(?:Proc-Type|DEK-Info):\x20*[^\x20\t\r\n\\]++"
+#: A key runs to its END line; without one, to its last line of base64, which alone may be short.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    rf"(?>(?:{_BETWEEN}*+(?:{_HEADER}|[A-Za-z0-9+/=]++))*+{_BETWEEN}*+-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|(?:{_BETWEEN}*+{_HEADER})*+(?:{_BETWEEN}*+[A-Za-z0-9+/=]{{16,}}+)*+(?:{_BETWEEN}++[A-Za-z0-9+/=]++(?![^\r\n\"'\\]))?+)")
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    Rule("private_key", _PRIVATE_KEY, 0, 1),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+", 0, 1),
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 1),
 )

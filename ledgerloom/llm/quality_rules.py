@@ -3,13 +3,14 @@
 Each rule rejects documents in which a share (of symbols, capitals, repeated
 words or repeated lines) is above a cutoff.  For every language the cutoff
 is one that, by an exact binomial bound on labelled good documents, falsely
-rejects at most a given share of them.  The bounds hold for all rules,
-languages and cutoffs together.
+rejects at most a given share of them.  Languages with few labels share a
+cutoff for which that holds over all languages.  The bounds hold for all
+rules, languages and cutoffs together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.columns import let, words_of
@@ -91,33 +92,47 @@ def certified_cutoffs(measured: DataFrame, labels: DataFrame, false_rejections:
     ``measured`` has doc_id, lang and m (see :func:`measures`); ``labels`` has
     doc_id and quality (1: good).  A cutoff is certified if good documents
     above it are so few that a rate over ``false_rejections`` would show that
-    few with a chance under ``error``, divided by the number of cutoffs
-    tried.  Of those, the one is taken that tells junk from good documents best.  A
-    rule with no such cutoff, for want of labels or of junk, isn't applied.
+    few with a small chance.  Cutoffs are tested from the loosest on, up to the
+    first that fails, so the chance needn't be divided by their number: half of
+    ``error`` is shared by the rules of all languages, half by the rules on all
+    languages together.  Of the certified cutoffs, the one is taken that tells
+    junk from good documents best.  A language without one, for want of
+    labels, gets one certified on all languages together, unless it rejects
+    too large a share of that language's own good documents.
     """
     labelled = measured.join(labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality")), "doc_id")
-    above = F.size(F.filter(F.array(*map(F.lit, CUTOFFS)), lambda cutoff: F.col("share") > cutoff))
-    counts = (labelled.where(~base_failed(F.col("m"))).select("lang", "quality", F.posexplode(_shares(F.col("m"))).alias("rule", "share"))
-              .groupBy("lang", "rule", above.alias("above"))
-              .agg(F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("junk")))
-    every = counts.select("lang", "rule").distinct().select(
-        "lang", "rule", F.explode(F.sequence(F.lit(0), F.lit(len(CUTOFFS)))).alias("above"))
-    rule = Window.partitionBy("lang", "rule")
-    higher = rule.orderBy(F.desc("above")).rowsBetween(Window.unboundedPreceding, 0)
-    tried = (every.join(counts.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of"))
-                        & (every["rule"] == counts["rule"]) & (every["above"] == counts["above"]), "left")
-             .select("lang", every["rule"], every["above"], F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("junk", F.lit(0)).alias("junk"))
-             .select("lang", "rule", "above", F.sum("good").over(higher).alias("rejected"), F.sum("junk").over(higher).alias("found"),
-                     F.sum("good").over(rule).alias("good"), F.sum("junk").over(rule).alias("junk"))
-             .where("above > 0"))
-    tests = tried.agg(F.count("*").alias("tests"))
-    certified = tried.join(F.broadcast(tests)).where(  # the other side is a single row
-        (F.col("rejected") < false_rejections * F.col("good"))
-        & (binomial_tail(F.col("rejected"), F.col("good"), false_rejections) <= F.log(F.lit(error) / F.col("tests"))))
-    gain = F.col("found") / F.col("junk") - F.col("rejected") / F.col("good")
-    best = certified.where("found > 0").groupBy("lang", "rule").agg(F.max_by("above", F.struct(gain, "above")).alias("above"))
-    cutoff = F.element_at(F.array(*map(F.lit, CUTOFFS)), F.col("above"))
-    return best.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("rule", cutoff))).alias("cutoffs"))
+    rows = labelled.where(~base_failed(F.col("m"))).select("lang", F.col("quality").cast("long").alias("quality"), _shares(F.col("m")).alias("shares"))
+    unlabelled = measured.select("lang").distinct().select(  # so that languages without labels are there too
+        "lang", F.lit(None).cast("long").alias("quality"), F.array(*(F.lit(0.0) for _ in RULES)).alias("shares"))
+
+    def above(count: Column) -> Column:
+        return F.array(*(F.coalesce(F.sum(F.when(F.col("share") > cutoff, count)), F.lit(0)) for cutoff in CUTOFFS))
+
+    good, junk = F.col("quality"), 1 - F.col("quality")
+    counts = (rows.unionByName(unlabelled).select("lang", "quality", F.posexplode("shares").alias("rule", "share"))
+              .groupBy("lang", "rule").agg(F.coalesce(F.sum(good), F.lit(0)).alias("good"), F.coalesce(F.sum(junk), F.lit(0)).alias("junk"),
+                                           F.arrays_zip(above(good).alias("rejected"), above(junk).alias("found")).alias("above")))
+    tried = counts.select("lang", "rule", "good", "junk", F.posexplode("above").alias("cutoff", "above")).select(
+        "lang", "rule", "cutoff", "good", "junk", "above.rejected", "above.found")
+    names = ("rejected", "found", "good", "junk")
+    together = tried.groupBy("rule", "cutoff").agg(*(F.sum(name).alias(f"all_{name}") for name in names), F.count("*").alias("languages"))
+
+    def certified(rejected: str, good: str, tests: Column) -> Column:
+        return (F.col(rejected) < false_rejections * F.col(good)) & (
+            binomial_tail(F.col(rejected), F.col(good), false_rejections) <= F.log(error / 2 / tests))
+
+    def best(allowed: Column, rejected: str, found: str, good: str, junk: str) -> Column:
+        gain = F.col(found) / F.col(junk) - F.col(rejected) / F.col(good)
+        return F.max_by("cutoff", F.when(allowed & (F.col(found) > 0), F.struct(gain, "cutoff")))
+
+    tests = F.lit(len(RULES))
+    own = certified("rejected", "good", tests * F.col("languages"))
+    shared = certified("all_rejected", "all_good", tests) & (F.col("rejected") <= false_rejections * F.col("good"))
+    chosen = tried.join(F.broadcast(together), ["rule", "cutoff"]).groupBy("lang", "rule").agg(  # a row for each rule and cutoff
+        F.coalesce(best(own, *names), best(shared, *(f"all_{name}" for name in names))).alias("cutoff"))
+    cutoff = F.get(F.array(*map(F.lit, CUTOFFS)), F.col("cutoff"))
+    return chosen.where("cutoff is not null").groupBy("lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("rule", cutoff))).alias("cutoffs"))
 
 
 def kept(m: Column, cutoffs: Column) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.batches import slices, text_column
+from ledgerloom.session import cut_lineage
 
 #: Letters that a shared subsequence of three spans at most; what each letter of span counts.
 SPAN, DECAY = 5, 0.8
@@ -26,6 +27,10 @@ SPAN, DECAY = 5, 0.8
 POWER = 2
 #: Landmarks typical of toxic documents, and of others.
 TOXIC_LANDMARKS, OTHER_LANDMARKS = 192, 32
+#: Common words that are known to be harmless, whatever they look like.
+COMMON_WORDS = 20_000
+#: Words that chance alone may make look typical of toxic documents.
+CHANCE = 0.05
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 #: Distinct words whose values a worker remembers; at more, it starts afresh.
@@ -93,20 +98,26 @@ class Landmarks:
 
 
 class ToxicityModel:
-    """Learnt from whole texts and their labels (1: toxic)."""
+    """Learnt from whole texts and their labels (1: toxic).
 
-    def __init__(self, texts: list[str], toxic: list[int]) -> None:
+    ``typical`` has the words typical of toxic texts, with the number of toxic
+    texts that each is in, or 0 if it may be harmless.  ``common`` has the
+    commonest words that are no more frequent in toxic texts than in others.
+    """
+
+    def __init__(self, texts: list[str], toxic: list[int], typical: dict[str, int], common: list[str]) -> None:
         labels = np.array(toxic, int)
         self.prior = float(labels.mean()) if len(labels) else 0.0
         self.landmarks: Landmarks | None = None
-        if not 0 < labels.sum() < len(labels):
+        if not 0 < labels.sum() < len(labels) or not typical:
             return
         documents = [sorted({plain(token) for token in text.split()} or {""}) for text in texts]
-        words = sorted({word for document in documents for word in document})
+        words = sorted({word for document in documents for word in document}.union(typical, common))
         number = {word: k for k, word in enumerate(words)}
         members = [np.fromiter(map(number.__getitem__, document), np.int64, len(document)) for document in documents]
-        self.landmarks, typical = self._chosen(documents, labels)
-        insults = np.fromiter((number[word] for word in self.landmarks.words[:len(typical)]), np.int64, len(typical))
+        self.landmarks = Landmarks([*typical, *common[:OTHER_LANDMARKS]])
+        insults = np.fromiter(map(number.__getitem__, typical), np.int64, len(typical))
+        examples = np.fromiter(typical.values(), float, len(typical))
         likeness = self.landmarks.likeness(words)
         own = self.landmarks.likeness(self.landmarks.words).astype(float)
         values, vectors = np.linalg.eigh(own + 1e-3 * np.eye(len(own)))
@@ -123,27 +134,18 @@ class ToxicityModel:
             bad = np.concatenate([worst[labels == 1], insults])
             used = np.concatenate([bad, np.fromiter(harmless, np.int64, len(harmless))])
             sign = np.where(np.arange(len(used)) < len(bad), 1.0, -1.0)
-            times = np.concatenate([np.ones(labels.sum()), typical, np.fromiter(harmless.values(), float, len(harmless))])
+            times = np.concatenate([np.ones(labels.sum()), examples, np.fromiter(harmless.values(), float, len(harmless))])
             weights, self._offset = self._fit(likeness[used] @ whitening, sign, times)
             self._weights = (whitening @ weights).astype(np.float32)
             value = likeness @ self._weights
+        # Common words that only look like insults are known to be none.
+        ordinary = np.fromiter(map(number.__getitem__, common), np.int64, len(common))
+        self._calm = float(np.median(value[ordinary])) if len(common) else 0.0
+        self._ordinary = {words[k] for k in ordinary[value[ordinary] > self._calm]}
+        value[ordinary] = np.minimum(value[ordinary], self._calm)
         self._slope, self._shift = self._calibrated(
             np.array([value[at].max() for at in members]) + self._offset, labels)
 
-    @staticmethod
-    def _chosen(documents: list[list[str]], labels: np.ndarray) -> tuple[Landmarks, np.ndarray]:
-        """Words by how much likelier they make a toxic text, then the commonest others.
-
-        Also, for the first kind, in how many toxic texts each is, or 0 if harmless texts have it too.
-        """
-        toxic = Counter(w for words, label in zip(documents, labels) if label for w in words if len(w) > 3)
-        other = Counter(w for words, label in zip(documents, labels) if not label for w in words if len(w) > 3)
-        ratio = (len(labels) - labels.sum()) / labels.sum()
-        gain = {word: n * np.log(n * ratio / (other[word] + 0.5)) for word, n in toxic.items()}
-        typical = sorted(gain, key=lambda word: (-gain[word], word))[:TOXIC_LANDMARKS]
-        common = sorted(other.keys() - set(typical), key=lambda word: (-other[word], word))[:OTHER_LANDMARKS]
-        return Landmarks(typical + common), np.array([0 if other[word] else toxic[word] for word in typical], float)
-
     @staticmethod
     def _fit(rows: np.ndarray, sign: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, float]:
         """Linear machine with a squared hinge loss by Newton's method; both classes weigh the same."""
@@ -171,20 +173,64 @@ class ToxicityModel:
 
     def word_values(self, tokens: list[str]) -> np.ndarray:
         """How toxic the machine finds each word."""
-        return self.landmarks.likeness(list(map(plain, tokens))) @ self._weights
+        words = list(map(plain, tokens))
+        value = self.landmarks.likeness(words) @ self._weights
+        value[[word in self._ordinary for word in words]] = self._calm
+        return value
 
     def score(self, value: float) -> float:
         """Probability of the label 1, given the value of the worst word."""
         return float(1 / (1 + np.exp(-np.clip(self._slope * (value + self._offset) + self._shift, -30, 30))))
 
 
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """In how many toxic and other texts each word is: word, toxic, other."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
+
+        def counted() -> pa.RecordBatch:
+            words = list(counts[0].keys() | counts[1].keys())
+            return pa.RecordBatch.from_pydict({
+                "word": pa.array(words, pa.string()), "toxic": pa.array([counts[1][word] for word in words], pa.int64()),
+                "other": pa.array([counts[0][word] for word in words], pa.int64())})
+
+        for batch in slices(batches):
+            for text, toxic in zip(text_column(batch).to_pylist(), batch.column("toxic").to_pylist()):
+                counts[toxic].update(set(map(plain, set(text.split()))))
+            if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
+                yield counted()
+                counts = Counter(), Counter()
+        yield counted()
+
+    return (texts.select("text", "toxic").mapInArrow(count, "word string, toxic long, other long")
+            .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+
+
+def _landmarks(counts: DataFrame, toxic: int, other: int) -> tuple[dict[str, int], list[str]]:
+    """Words typical of toxic texts and common ones that aren't; see :class:`ToxicityModel`.
+
+    Among many words, some are mostly in toxic texts by chance.  Chernoff's
+    bound tells how likely that is; words that may well be such are no examples of insults.
+    """
+    counts = cut_lineage(counts.where(F.length("word") > 3))
+    expected = (F.col("toxic") + F.col("other")) * (toxic / (toxic + other))
+    gain = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
+    best = (counts.where(F.col("toxic") > expected).withColumn("gain", gain)
+            .orderBy(F.desc("gain"), "word").limit(TOXIC_LANDMARKS).collect())
+    chance = np.log(max(1, counts.count()) / CHANCE)
+    typical = {row.word: row.toxic if row.gain > chance and not row.other else 0 for row in best}
+    common = counts.where(F.col("toxic") <= expected).orderBy(F.desc("other"), "word").limit(COMMON_WORDS).collect()
+    return typical, [row.word for row in common]
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1000) -> ToxicityModel:
-    """Fit the machine on about ``per_label`` documents with each label ``toxic``, or on all if there are fewer.
+    """Fit the machine on the rows of ``labels`` where ``learn_from`` (a condition on doc_id) is true.
 
-    A hash of doc_id draws them among the labelled rows where ``learn_from``
-    (a condition on doc_id) is true, so that the memory of the driver stays
-    bounded.  Null labels are left out; of rows with the same doc_id, the least
-    text counts.
+    Which words are typical is counted over all of them.  The machine itself
+    sees about ``per_label`` documents with each label ``toxic``, drawn by a hash
+    of doc_id, or all if there are fewer, so that the memory of the driver
+    stays bounded.  Null labels are left out; of rows with the same doc_id, the
+    least text counts.
     """
     labelled = (labels.where(learn_from & F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
                 .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
@@ -193,7 +239,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_l
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # some thousand rows at most
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id").to_pydict())
-    return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"])
+    typical, common = {}, []
+    if len(held) == 2:
+        texts = docs.select("doc_id", "text").join(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        typical, common = _landmarks(_word_counts(texts), held[1], held[0])
+    return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"], typical, common)
 
 
 def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:

@@ -48,6 +48,18 @@ def test_toxicity_of_held_out_texts(spark):
     assert score_toxicity(docs, learn_toxicity(docs, labels.limit(0), F.lit(True))).where("score = 0").count() == len(rows)
 
 
+def test_words_of_few_harmless_texts_are_no_insults(spark):
+    random.seed(4)
+    rare = ["".join(random.choices("bdfglnprsv", k=7)) for _ in range(300)]
+    rows = [(k, _prose("xx", 20) + " " + " ".join(random.sample(rare, 6)) + (" nitwit" if k % 10 == 0 else "")) for k in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0)) for k in range(3000)], "doc_id long, toxic int")
+    model = learn_toxicity(docs, labels, F.col("doc_id") < 2000, per_label=40)  # few of the rare words are in the sample
+    assert model.landmarks.words[0] == "nitwit"
+    found = {row.doc_id: row.score for row in score_toxicity(docs, model).collect()}
+    assert all((found[k] >= 0.3) == (k % 10 == 0) for k in range(2000, 3000))
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     random.seed(3)
     texts = [_prose(random.choice(list(SYLLABLES)), 200) for _ in range(60)]

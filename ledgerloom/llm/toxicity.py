@@ -3,14 +3,16 @@
 Two words are alike as far as they share letters in the same order, where
 gaps count less the longer they are; so an insult with a letter put in or
 left out still resembles the insult.  The machine sees a word through its
-likeness to landmark words (the Nyström method).  A sentence, and so a text,
-is as toxic as its worst word.
+likeness to landmark words (the Nyström method).  A word spelt with spaces is
+joined, and short windows of neighbouring words count as words where they
+resemble phrases typical of toxic texts.  A sentence, and so a text, is as
+toxic as its worst word or window.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -27,6 +29,8 @@ SPAN, DECAY = 5, 0.8
 POWER = 2
 #: Landmarks typical of toxic documents, and of others.
 TOXIC_LANDMARKS, OTHER_LANDMARKS = 192, 32
+#: Phrases typical of toxic documents; likeness from which a word may stand for one of a phrase's.
+PHRASES, NEAR = 64, 0.3
 #: Common words that are known to be harmless, whatever they look like.
 COMMON_WORDS = 20_000
 #: Words that chance alone may make look typical of toxic documents.
@@ -43,6 +47,26 @@ def plain(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
+def spelt_out(tokens: list[str]) -> list[str]:
+    """Words spelt with spaces: runs of three single letters or more, joined; signs between them don't count."""
+    found, run = [], ""
+    for token in tokens:
+        letters = plain(token) if len(token) < 4 else token
+        if len(letters) == 1:
+            run += letters
+        elif letters:
+            if len(run) > 2:
+                found.append(run)
+            run = ""
+    return [*found, run] if len(run) > 2 else found
+
+
+def windows(tokens: list[str]) -> set[str]:
+    """Two or three neighbouring words each, with spaces between them."""
+    words = [word for word in map(plain, tokens) if word]
+    return {*map(" ".join, zip(words, words[1:])), *map(" ".join, zip(words, words[1:], words[2:]))}
+
+
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all words: number of the word, hash of three letters in order, and weight by their span.
 
@@ -97,21 +121,53 @@ class Landmarks:
         return np.minimum(result, 1) ** POWER
 
 
+class Phrases:
+    """Finds the windows of a text whose words all resemble words of given phrases."""
+
+    def __init__(self, phrases: list[str]) -> None:
+        self._words = {word for phrase in phrases for word in phrase.split()}
+        self._landmarks = Landmarks(sorted(self._words))
+        self._near: dict[str, bool] = {}
+
+    def windows(self, tokens: list[str]) -> list[str]:
+        if not self._words:
+            return []
+        if len(self._near) > REMEMBERED_WORDS:
+            self._near = {}
+        if new := [token for token in set(tokens) if token not in self._near]:
+            words = list(map(plain, new))
+            alike = self._landmarks.likeness(words).max(1) >= NEAR
+            self._near.update((token, bool(near) or not word or word in self._words) for token, word, near in zip(new, words, alike))
+        found, run = [], []
+        for token in [*tokens, None]:
+            if token is not None and self._near[token]:
+                run.append(token)
+            else:
+                if len(run) > 1:
+                    found.extend(windows(run))
+                run = []
+        return found
+
+
 class ToxicityModel:
     """Learnt from whole texts and their labels (1: toxic).
 
     ``typical`` has the words typical of toxic texts, with the number of toxic
     texts that each is in, or 0 if it may be harmless.  ``common`` has the
     commonest words that are no more frequent in toxic texts than in others.
+    ``phrases`` are windows of words typical of toxic texts, with the number of those.
     """
 
-    def __init__(self, texts: list[str], toxic: list[int], typical: dict[str, int], common: list[str]) -> None:
+    def __init__(self, texts: list[str], toxic: list[int], typical: dict[str, int], common: list[str],
+                 phrases: dict[str, int]) -> None:
         labels = np.array(toxic, int)
         self.prior = float(labels.mean()) if len(labels) else 0.0
         self.landmarks: Landmarks | None = None
         if not 0 < labels.sum() < len(labels) or not typical:
             return
-        documents = [sorted({plain(token) for token in text.split()} or {""}) for text in texts]
+        self._phrases = Phrases(list(phrases))
+        typical = typical | {plain(phrase): times for phrase, times in phrases.items()}
+        documents = [sorted(set(map(plain, self.parts(text))) or {""}) for text in texts]
         words = sorted({word for document in documents for word in document}.union(typical, common))
         number = {word: k for k, word in enumerate(words)}
         members = [np.fromiter(map(number.__getitem__, document), np.int64, len(document)) for document in documents]
@@ -171,6 +227,11 @@ class ToxicityModel:
             found = found + np.linalg.solve(bend, rows.T @ (labels - share) - 1e-2 * found)
         return max(float(found[0]), 0.0), float(found[1])
 
+    def parts(self, text: str) -> list[str]:
+        """What is judged in a text: its words, those spelt with spaces, and windows that resemble phrases."""
+        tokens = text.split()
+        return [*tokens, *spelt_out(tokens), *self._phrases.windows(tokens)]
+
     def word_values(self, tokens: list[str]) -> np.ndarray:
         """How toxic the machine finds each word."""
         words = list(map(plain, tokens))
@@ -183,20 +244,25 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self._slope * (value + self._offset) + self._shift, -30, 30))))
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """In how many toxic and other texts each word is: word, toxic, other."""
+def _words(text: str) -> set[str]:
+    tokens = text.split()
+    return {*map(plain, set(tokens)), *spelt_out(tokens)}
+
+
+def _word_counts(texts: DataFrame, words: Callable[[str], set[str]] = _words) -> DataFrame:
+    """In how many toxic and other texts each word (or what else ``words`` finds) is: word, toxic, other."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
 
         def counted() -> pa.RecordBatch:
-            words = list(counts[0].keys() | counts[1].keys())
+            found = list(counts[0].keys() | counts[1].keys())
             return pa.RecordBatch.from_pydict({
-                "word": pa.array(words, pa.string()), "toxic": pa.array([counts[1][word] for word in words], pa.int64()),
-                "other": pa.array([counts[0][word] for word in words], pa.int64())})
+                "word": pa.array(found, pa.string()), "toxic": pa.array([counts[1][word] for word in found], pa.int64()),
+                "other": pa.array([counts[0][word] for word in found], pa.int64())})
 
         for batch in slices(batches):
             for text, toxic in zip(text_column(batch).to_pylist(), batch.column("toxic").to_pylist()):
-                counts[toxic].update(set(map(plain, set(text.split()))))
+                counts[toxic].update(words(text))
             if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
                 yield counted()
                 counts = Counter(), Counter()
@@ -212,7 +278,7 @@ def _landmarks(counts: DataFrame, toxic: int, other: int) -> tuple[dict[str, int
     Among many words, some are mostly in toxic texts by chance.  Chernoff's
     bound tells how likely that is; words that may well be such are no examples of insults.
     """
-    counts = cut_lineage(counts.where(F.length("word") > 3))
+    counts = cut_lineage(counts.where(F.length("word") > 1))
     expected = (F.col("toxic") + F.col("other")) * (toxic / (toxic + other))
     gain = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
     best = (counts.where(F.col("toxic") > expected).withColumn("gain", gain)
@@ -223,6 +289,33 @@ def _landmarks(counts: DataFrame, toxic: int, other: int) -> tuple[dict[str, int
     return typical, [row.word for row in common]
 
 
+def _windows_after(text: str) -> set[str]:
+    """Windows of a text, each behind the word before it and a tab."""
+    words = [word for word in map(plain, text.split()) if word]
+    before = ["", *words]
+    return {*(f"{a}\t{b} {c}" for a, b, c in zip(before, words, words[1:])),
+            *(f"{a}\t{b} {c} {d}" for a, b, c, d in zip(before, words, words[1:], words[2:]))}
+
+
+def _phrases(texts: DataFrame, insults: set[str], toxic: int, other: int) -> dict[str, int]:
+    """Windows of words, none of them an insult, that are in toxic texts more often than chance allows, and in no other.
+
+    After the same word, a window counts once, so that copies of a text are no further evidence.
+    """
+    counted = cut_lineage(_word_counts(texts.where("toxic = 1"), _windows_after)
+                          .groupBy(F.substring_index("word", "\t", -1).alias("word")).agg(F.count("*").alias("toxic")))
+    share = toxic / (toxic + other)
+    least = np.log(max(1, counted.count()) / CHANCE) / (np.log(1 / share) - 1 + share)  # as for words that no other text has
+    often = counted.where((F.col("toxic") >= least) & ~F.arrays_overlap(F.split("word", " "), F.array(*map(F.lit, insults or {""}))))
+    found = {row.word: row.toxic for row in often.orderBy(F.desc("toxic"), "word").limit(COMMON_WORDS).collect()}
+    if not found:
+        return {}
+    harmless = _word_counts(texts.where("toxic = 0"), lambda text: windows(text.split()) & found.keys()).select("word").collect()
+    for row in harmless:
+        del found[row.word]
+    return dict(list(found.items())[:PHRASES])
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1000) -> ToxicityModel:
     """Fit the machine on the rows of ``labels`` where ``learn_from`` (a condition on doc_id) is true.
 
@@ -239,17 +332,18 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_l
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # some thousand rows at most
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id").to_pydict())
-    typical, common = {}, []
+    typical, common, phrases = {}, [], {}
     if len(held) == 2:
         texts = docs.select("doc_id", "text").join(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
         typical, common = _landmarks(_word_counts(texts), held[1], held[0])
-    return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"], typical, common)
+        phrases = _phrases(texts, {word for word, times in typical.items() if times}, held[1], held[0])
+    return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"], typical, common, phrases)
 
 
 def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:
     known: dict[str, float] = {}
     for batch in slices(batches):
-        texts = [text.split() if model.landmarks else [] for text in text_column(batch).to_pylist()]
+        texts = [model.parts(text) if model.landmarks else [] for text in text_column(batch).to_pylist()]
         if len(known) > REMEMBERED_WORDS:
             known = {}
         new = list({token for tokens in texts for token in tokens if token not in known})

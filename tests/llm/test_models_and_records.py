@@ -60,6 +60,19 @@ def test_words_of_few_harmless_texts_are_no_insults(spark):
     assert all((found[k] >= 0.3) == (k % 10 == 0) for k in range(2000, 3000))
 
 
+def test_spaced_short_and_many_worded_insults(spark):
+    random.seed(5)
+    insults = ["blockhead", "git", "sour old pickle"]  # mild ones, made up to be typical of the texts labelled 1
+    harmless = ["sour", "old", "pickle", "old sour", "pickle old"]
+    rows = [(k, f"{_prose('xx', 20)} {random.choice(harmless if k % 4 else insults)} {_prose('xx', 20)}") for k in range(1200)]
+    rows += [(2000, "kamo b l o c k h e a d ti"), (2002, "ka Sour, old pickle!"), (2003, "ka m o t i ru")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(1200)], "doc_id long, toxic int")
+    found = {row.doc_id: row.score for row in score_toxicity(docs, learn_toxicity(docs, labels, F.col("doc_id") < 800)).collect()}
+    assert all((found[k] >= 0.3) == (k % 4 == 0) for k in range(800, 1200))
+    assert found[2000] >= 0.3 and found[2002] >= 0.3 and found[2003] < 0.3
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     random.seed(3)
     texts = [_prose(random.choice(list(SYLLABLES)), 200) for _ in range(60)]

@@ -29,16 +29,18 @@ SPAN, DECAY = 5, 0.8
 POWER = 2
 #: Landmarks typical of toxic documents, and of others.
 TOXIC_LANDMARKS, OTHER_LANDMARKS = 192, 32
-#: Phrases typical of toxic documents; likeness from which a word may stand for one of a phrase's.
-PHRASES, NEAR = 64, 0.3
+#: Likeness from which a word may stand for one of a phrase's, and from which one phrase stands for another.
+NEAR, SAME = 0.3, 0.6
 #: Common words that are known to be harmless, whatever they look like.
 COMMON_WORDS = 20_000
 #: Words that chance alone may make look typical of toxic documents.
 CHANCE = 0.05
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
-#: Distinct words whose values a worker remembers; at more, it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Distinct words whose values or counts a worker remembers; at more, it starts afresh.
+REMEMBERED_WORDS = 200_000
+#: Labels that are sent to all executors at most (some 20 bytes each); more are joined with a shuffle.
+BROADCAST_LABELS = 1_000_000
 _PLACES = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in (1, 2, 3)]
 
 
@@ -249,8 +251,16 @@ def _words(text: str) -> set[str]:
     return {*map(plain, set(tokens)), *spelt_out(tokens)}
 
 
-def _word_counts(texts: DataFrame, words: Callable[[str], set[str]] = _words) -> DataFrame:
-    """In how many toxic and other texts each word (or what else ``words`` finds) is: word, toxic, other."""
+def _windows_after(text: str) -> set[str]:
+    """Windows of a text, each behind the word before it and a tab."""
+    words = [word for word in map(plain, text.split()) if word]
+    before = ["", *words]
+    return {*(f"{a}\t{b} {c}" for a, b, c in zip(before, words, words[1:])),
+            *(f"{a}\t{b} {c} {d}" for a, b, c, d in zip(before, words, words[1:], words[2:]))}
+
+
+def _text_counts(texts: DataFrame, parts: Callable[[str, int], set[str]]) -> DataFrame:
+    """In how many toxic and other texts each of their ``parts`` is: word, toxic, other."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter[str], Counter[str]] = Counter(), Counter()
 
@@ -262,24 +272,45 @@ def _word_counts(texts: DataFrame, words: Callable[[str], set[str]] = _words) ->
 
         for batch in slices(batches):
             for text, toxic in zip(text_column(batch).to_pylist(), batch.column("toxic").to_pylist()):
-                counts[toxic].update(words(text))
-            if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
-                yield counted()
-                counts = Counter(), Counter()
+                counts[toxic].update(parts(text, toxic))
+                if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
+                    yield counted()
+                    counts = Counter(), Counter()
         yield counted()
 
     return (texts.select("text", "toxic").mapInArrow(count, "word string, toxic long, other long")
             .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
 
 
-def _landmarks(counts: DataFrame, toxic: int, other: int) -> tuple[dict[str, int], list[str]]:
+def _evidence(texts: DataFrame, share: float) -> DataFrame:
+    """Counts of words, and of the windows in toxic texts, from one pass: word, toxic, other, tests.
+
+    After the same word, a window counts once, so that copies of a text are no
+    further evidence.  Windows too rare to tell anything are summed up in the row
+    without a word; ``tests`` is the number of words or windows in a row.
+    """
+    counts = _text_counts(texts, lambda text, toxic: _words(text) | _windows_after(text) if toxic else _words(text))
+    window = F.contains("word", F.lit("\t"))
+    counts = (counts.select(F.substring_index("word", "\t", -1).alias("word"), F.when(window, 1).otherwise(F.col("toxic")).alias("toxic"), "other")
+              .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")))
+    telling = ~F.contains("word", F.lit(" ")) | (F.col("toxic") >= _least_often(share, 1))
+    return cut_lineage(counts.groupBy(F.when(telling, F.col("word")).alias("word"))
+                       .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"), F.count("*").alias("tests")))
+
+
+def _least_often(share: float, tests: int) -> float:
+    """Times that something must be in toxic texts, and never in others, to be there not by chance."""
+    return float(np.log(max(1, tests) / CHANCE) / (np.log(1 / share) - 1 + share))
+
+
+def _landmarks(counts: DataFrame, share: float) -> tuple[dict[str, int], list[str]]:
     """Words typical of toxic texts and common ones that aren't; see :class:`ToxicityModel`.
 
     Among many words, some are mostly in toxic texts by chance.  Chernoff's
     bound tells how likely that is; words that may well be such are no examples of insults.
     """
-    counts = cut_lineage(counts.where(F.length("word") > 1))
-    expected = (F.col("toxic") + F.col("other")) * (toxic / (toxic + other))
+    counts = counts.where((F.length("word") > 1) & ~F.contains("word", F.lit(" ")))
+    expected = (F.col("toxic") + F.col("other")) * share
     gain = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
     best = (counts.where(F.col("toxic") > expected).withColumn("gain", gain)
             .orderBy(F.desc("gain"), "word").limit(TOXIC_LANDMARKS).collect())
@@ -289,31 +320,29 @@ def _landmarks(counts: DataFrame, toxic: int, other: int) -> tuple[dict[str, int
     return typical, [row.word for row in common]
 
 
-def _windows_after(text: str) -> set[str]:
-    """Windows of a text, each behind the word before it and a tab."""
-    words = [word for word in map(plain, text.split()) if word]
-    before = ["", *words]
-    return {*(f"{a}\t{b} {c}" for a, b, c in zip(before, words, words[1:])),
-            *(f"{a}\t{b} {c} {d}" for a, b, c, d in zip(before, words, words[1:], words[2:]))}
-
-
-def _phrases(texts: DataFrame, insults: set[str], toxic: int, other: int) -> dict[str, int]:
+def _phrases(counts: DataFrame, texts: DataFrame, insults: set[str], share: float) -> dict[str, int]:
     """Windows of words, none of them an insult, that are in toxic texts more often than chance allows, and in no other.
 
-    After the same word, a window counts once, so that copies of a text are no further evidence.
+    All that pass this test are covered: one is left out only if it resembles a more frequent one so much that the
+    machine, which goes by likeness, takes it for that one.
     """
-    counted = cut_lineage(_word_counts(texts.where("toxic = 1"), _windows_after)
-                          .groupBy(F.substring_index("word", "\t", -1).alias("word")).agg(F.count("*").alias("toxic")))
-    share = toxic / (toxic + other)
-    least = np.log(max(1, counted.count()) / CHANCE) / (np.log(1 / share) - 1 + share)  # as for words that no other text has
-    often = counted.where((F.col("toxic") >= least) & ~F.arrays_overlap(F.split("word", " "), F.array(*map(F.lit, insults or {""}))))
-    found = {row.word: row.toxic for row in often.orderBy(F.desc("toxic"), "word").limit(COMMON_WORDS).collect()}
+    windows_only = counts.where(F.col("word").isNull() | F.contains("word", F.lit(" ")))
+    tests = windows_only.agg(F.sum("tests")).first()[0] or 0
+    often = windows_only.where((F.col("toxic") >= _least_often(share, tests))
+                               & ~F.arrays_overlap(F.split("word", " "), F.array(*map(F.lit, insults or {""}))))
+    found = {row.word: row.toxic for row in often.where("word is not null").orderBy(F.desc("toxic"), "word").collect()}
     if not found:
         return {}
-    harmless = _word_counts(texts.where("toxic = 0"), lambda text: windows(text.split()) & found.keys()).select("word").collect()
+    harmless = _text_counts(texts.where("toxic = 0"), lambda text, _: windows(text.split()) & found.keys()).select("word").collect()
     for row in harmless:
         del found[row.word]
-    return dict(list(found.items())[:PHRASES])
+    names = list(found)
+    chosen, covered = {}, np.zeros(len(names), bool)
+    for k, phrase in enumerate(names):
+        if not covered[k]:
+            chosen[phrase] = found[phrase]
+            covered |= Landmarks([plain(phrase)]).likeness(list(map(plain, names)))[:, 0] >= SAME
+    return chosen
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_label: int = 1000) -> ToxicityModel:
@@ -334,9 +363,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_l
             .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).toArrow().sort_by("doc_id").to_pydict())
     typical, common, phrases = {}, [], {}
     if len(held) == 2:
-        texts = docs.select("doc_id", "text").join(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-        typical, common = _landmarks(_word_counts(texts), held[1], held[0])
-        phrases = _phrases(texts, {word for word, times in typical.items() if times}, held[1], held[0])
+        few = F.broadcast(labelled) if sum(held.values()) <= BROADCAST_LABELS else labelled
+        texts = docs.select("doc_id", "text").join(few, "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+        share = held[1] / (held[1] + held[0])
+        counts = _evidence(texts, share)
+        typical, common = _landmarks(counts, share)
+        phrases = _phrases(counts, texts, {word for word, times in typical.items() if times}, share)
     return ToxicityModel([text or "" for text in rows["text"]], rows["toxic"], typical, common, phrases)
 
 

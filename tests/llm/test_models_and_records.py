@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ledgerloom.llm import toxicity
 from ledgerloom.llm.fingerprint import compare_fingerprints, fingerprint, likeness
 from ledgerloom.llm.language_id import identify_languages, learn_languages
 from ledgerloom.llm.token_records import framed, read_index, read_token_records, unframed, write_token_records
@@ -73,6 +74,19 @@ def test_spaced_short_and_many_worded_insults(spark):
     assert found[2000] >= 0.3 and found[2002] >= 0.3 and found[2003] < 0.3
 
 
+def test_no_phrase_is_left_out_however_many_there_are(spark):
+    random.seed(6)
+    parts = ["".join(random.choices("bdfglnprsv", k=6)) for _ in range(201)]  # made-up words, harmless one by one
+    phrases = [" ".join(pair) for pair in zip(parts[:200:2], parts[1:200:2])]
+    rows = [(f"{_prose('xx', 1)[:-1]}{'abcdefghijkl'[k]} {phrase}", 1) for phrase in phrases for k in range(12)]
+    rows += [(part, 0) for part in parts] + [(f"{phrases[7]} again", 0)]
+    texts = spark.createDataFrame(rows, "text string, toxic int")
+    found = toxicity._phrases(toxicity._evidence(texts, 0.1), texts, set(), 0.1)
+    assert phrases[7] not in found and len(found) > 90
+    alike = toxicity.Landmarks([phrase.replace(" ", "") for phrase in found]).likeness([phrase.replace(" ", "") for phrase in phrases])
+    assert [bool(one) for one in alike.max(1) >= toxicity.SAME] == [k != 7 for k in range(100)]
+
+
 def test_fingerprints_tell_edited_from_other_texts(spark):
     random.seed(3)
     texts = [_prose(random.choice(list(SYLLABLES)), 200) for _ in range(60)]

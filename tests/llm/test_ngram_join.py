@@ -81,3 +81,11 @@ def test_rows_without_id_and_empty_table(spark):
     found = sorted(map(tuple, link_documents(docs, 4, 85).collect()), key=str)
     assert found == [(7, 5, 7), (7, 5, 7), (9, 5, 7), (None, 1, None), (None, 5, 7)]
     assert link_documents(docs.limit(0), 4, 85).count() == 0
+
+
+def test_rows_that_share_an_id_stay_or_go_by_their_own_text(spark):
+    copied, other = "a b c d e f g h i j", "quite another text that nobody copied at all"
+    rows = [(3, copied, 1), (5, copied, 2), (5, other, 3), (5, other, 3), (8, copied, 4), (None, copied, 5), (9, None, 6), (9, "", 7)]
+    kept = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, key long"))
+    assert kept.columns == ["doc_id", "text", "key"]
+    assert sorted(row.key for row in kept.collect()) == [1, 3, 5, 6, 7]

@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.batches import slices, text_buffer, text_column
+from ledgerloom.llm.batches import ODD, mixed, slices, text_column, word_hashes
 from ledgerloom.llm.components import connected_components
 from ledgerloom.session import cut_lineage
 
@@ -34,47 +34,18 @@ _HASHED_BYTES = 1 << 19
 _HALF = np.uint64(1 << 63)
 #: Sets to compare whose ids (8 bytes each) are sent to all executors at most.
 BROADCAST_IDS = 1_000_000
-_ODD = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _WHITE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
-    values = (values ^ values >> np.uint64(30)) * _ODD[1]
-    values = (values ^ values >> np.uint64(27)) * _ODD[2]
-    return values ^ values >> np.uint64(31)
-
-
-_BYTE = _mixed((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD[0])
-_BYTE[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]  # case of ASCII letters doesn't count
-
-
 def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     """For each text the sorted hashes of its distinct runs of ``words`` words.
 
     A text with fewer words has one run, of all its words; one without any has none.
     """
-    data, offsets = text_buffer(texts)
-    if not len(data):
-        return [np.zeros(0, np.uint64)] * len(texts)
-    inside = ~_WHITE[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    starts_text = offsets[:-1][np.diff(offsets) > 0]
-    begins[starts_text] = inside[starts_text]
-    first = np.flatnonzero(begins)
-    if not len(first):
-        return [np.zeros(0, np.uint64)] * len(texts)
-    # A word's hash: bytes times a power for their place, added up.
-    place = np.arange(len(data), dtype=np.int64)
-    place[first[0]:] -= np.repeat(first, np.diff(first, append=len(data)))
-    powers = np.cumprod(np.full(int(place[first[0]:].max()) + 1, _ODD[0]))
-    value = np.where(inside, _BYTE[data], np.uint64(0))
-    value[first[0]:] *= powers[place[first[0]:]]
-    word = _mixed(np.add.reduceat(value, first))
-    bounds = np.searchsorted(first, offsets)
+    word, bounds = word_hashes(texts, ~_WHITE)
     run = word[:max(0, len(word) - words + 1)].copy()
     for k in range(1, words):
-        run = _mixed(run * _ODD[0] + word[k:k + len(run)])
+        run = mixed(run * ODD[0] + word[k:k + len(run)])
     sets = []
     for begin, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if end - begin >= words:
@@ -82,8 +53,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         elif end > begin:
             whole = word[begin:begin + 1]
             for k in range(begin + 1, end):
-                whole = _mixed(whole * _ODD[0] + word[k:k + 1])
-            sets.append(_mixed(whole + np.uint64(end - begin)))
+                whole = mixed(whole * ODD[0] + word[k:k + 1])
+            sets.append(mixed(whole + np.uint64(end - begin)))
         else:
             sets.append(np.zeros(0, np.uint64))
     return sets

@@ -8,7 +8,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import byte_bpe, language_id, license_scan, ngram_join, packing, quality_rules, secret_scan, token_records, toxicity
+from ledgerloom.llm import (
+    byte_bpe, language_id, lexical_search, license_scan, line_dedup, ngram_join, packing, quality_rules, secret_scan, token_records, toxicity,
+)
 from ledgerloom.llm.tokens import read_tokenizer
 from ledgerloom.session import cut_lineage, workspace
 
@@ -99,6 +101,17 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
                         (F.col("score") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"))
 
 
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, to find passages that leaked into the corpus."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), best=50)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more have: how many went, and a digest of what stays."""
+    cleaned = line_dedup.without_repeated_lines(_table(spark, folder, "documents"), least=10)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Corpus stage: documents that pass the quality rules."""
     return quality_rules.good_documents(docs, cut_lineage(

@@ -194,6 +194,8 @@ def search_index(index: DataFrame, queries: list[np.ndarray], best: int) -> Data
                     places, new = block.search(query, best, int(scores[-1]) if len(scores) == best else 1)
                     if len(places):
                         found[number] = _best(np.append(doc_ids, block.doc_ids[places]), np.append(scores, new), best)
+        if not found:
+            return
         doc_ids = np.concatenate([ids for ids, _ in found])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.repeat(np.arange(len(found)), [len(ids) for ids, _ in found]), pa.int32()),

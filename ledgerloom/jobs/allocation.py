@@ -20,7 +20,7 @@ from ledgerloom.operators.allocation import (
     prepare_lookup, prepare_source, shred,
 )
 from ledgerloom.plans.allocation_job import (
-    control_totals, read_ledger, read_totals, run_allocation, run_allocation_all_dates,
+    control_totals, read_ledger, read_stages, read_totals, run_allocation, run_allocation_all_dates,
     run_allocation_dates,
 )
 from ledgerloom.plans.joins import lookup_join
@@ -159,6 +159,93 @@ def shred_all_dates(spark: SparkSession, folder: str) -> DataFrame:
     return read_ledger(spark, path, INSTRUMENT_SOURCE, SHRED_BALANCE.rule_id)
 
 
+def postings_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What each run of the customer-ratio shred and of the funding share posted to each org, for every month-end.
+
+    Both rules post into one ledger, where run_id tells their runs apart.
+    """
+    source, path = read_table(spark, folder, "proc_inst_data"), ledger_path(spark, folder)
+    for rule in (SHRED_BALANCE, STATIC_FUNDING_SHARE):
+        lookup = read_table(spark, folder, rule.lookup_table) if rule.lookup_table else None
+        run_allocation_all_dates(spark, rule, source, lookup, path, totals_path(spark, folder))
+    entries = read_ledger(spark, path, with_run_id=True).where(
+        F.col("allocation_id").isin(SHRED_BALANCE.rule_id, STATIC_FUNDING_SHARE.rule_id))
+    total = "decimal(38,6)"
+    return entries.groupBy("run_id", F.col("allocation_id").alias("rule_id"), "as_of_date",
+                           F.col("target_org_unit_id").alias("org_unit_id")).agg(
+        F.sum("allocated_balance").cast(total).alias("total_balance"), F.sum("allocated_income").cast(total).alias("total_income"),
+        F.count(F.lit(1)).alias("entries"))
+
+
+def shred_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the customer-ratio shred for every month-end and list the stages of each run with their row counts.
+
+    A run counts its source, extracts the rows with money, and posts debits,
+    credits and orphans.  One that extracts nothing fails after the first two.
+    """
+    run_allocation_all_dates(spark, SHRED_BALANCE, read_table(spark, folder, "proc_inst_data"),
+                             read_table(spark, folder, "ref_static_allocation"), ledger_path(spark, folder), totals_path(spark, folder))
+    stages = read_stages(spark, totals_path(spark, folder), SHRED_BALANCE.rule_id)
+    return stages.select("run_id", "as_of_date", "phase", "event_label", "row_count")
+
+
+def _shares(spark: SparkSession, folder: str, rows: DataFrame, statuses: tuple[str, ...]) -> DataFrame:
+    """Rows with money joined with the ratios of their customer that count on their date; null ``ratio`` where there is none."""
+    ratios = read_table(spark, folder, "ref_static_allocation").where(F.col("status").isin(*statuses)).select(
+        F.col("customer_id").alias("_customer"), F.col("as_of_date").alias("_date"), "ratio", F.col("target_org_unit_id").alias("target"))
+    return lookup_join(rows.where(F.col("balance") != 0), ratios, [("customer_id", "_customer")], how="left",
+                       extra=lambda row, one: one["_date"].isNull() | (one["_date"] == row["as_of_date"]))
+
+
+def rounding_residue(spark: SparkSession, folder: str) -> DataFrame:
+    """Cents that the shares of each instrument row lose or gain because every share is rounded by itself.
+
+    ``residue_cents`` is how many cents the shares still need to add up to the row's
+    rounded total, so that a correction can hand them out, largest remainder
+    first.  The ratios of a customer and date are few, so a row meets all
+    of them at once as a list and needs no key of its own.
+    """
+    cents = "decimal(38,2)"
+    ratios = read_table(spark, folder, "ref_static_allocation").where(F.col("status") == "APPROVED")
+    undated = ratios.where("as_of_date is null").groupBy(F.col("customer_id").alias("_any")).agg(F.collect_list("ratio").alias("undated"))
+    dated = ratios.where("as_of_date is not null").groupBy(F.col("customer_id").alias("_one"), F.col("as_of_date").alias("_date")).agg(
+        F.collect_list("ratio").alias("dated"))
+    rows = read_table(spark, folder, "proc_inst_data").where(F.col("balance") != 0)
+    rows = lookup_join(lookup_join(rows, undated, [("customer_id", "_any")]), dated, [("customer_id", "_one"), ("as_of_date", "_date")])
+    none = F.array().cast("array<decimal(10,6)>")
+    shares = rows.withColumn("ratios", F.concat(F.coalesce("undated", none), F.coalesce("dated", none))).where(F.size("ratios") > 0)
+    zero = F.lit(0).cast(cents)
+    rounded = F.aggregate("ratios", zero, lambda total, ratio: (total + F.round(F.col("balance") * ratio, 2)).cast(cents))
+    ratio_sum = F.aggregate("ratios", F.lit(0).cast("decimal(18,6)"), lambda total, ratio: (total + ratio).cast("decimal(18,6)"))
+    target = F.round(F.col("balance") * ratio_sum, 2).cast(cents)
+    return (shares.withColumns({"rounded_total": rounded, "target_total": target})
+            .select("as_of_date", "account_id", "transaction_number", "customer_id", "balance",
+                    F.size("ratios").cast("bigint").alias("share_count"), "rounded_total", "target_total",
+                    ((F.col("target_total") - F.col("rounded_total")) * 100).cast("bigint").alias("residue_cents")))
+
+
+def pending_ratio_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """What approving all pending customer ratios would move between orgs, for every month-end.
+
+    ``before_balance`` is what each org gets by the approved ratios, and
+    ``after_balance`` by the approved and pending ones; balances that no ratio covers stay at their own org.
+    """
+    total = "decimal(38,6)"
+    rows = read_table(spark, folder, "proc_inst_data").select("as_of_date", "customer_id", "org_unit_id", "balance")
+
+    def balances(name: str, *statuses: str) -> DataFrame:
+        shares = _shares(spark, folder, rows, statuses)
+        amount = F.when(F.col("_customer").isNull(), F.col("balance")).otherwise(F.round(F.col("balance") * F.col("ratio"), 6))
+        org = F.when(F.col("_customer").isNull(), F.col("org_unit_id")).otherwise(F.col("target"))
+        return shares.groupBy("as_of_date", org.alias("org_unit_id")).agg(F.sum(amount.cast(total)).cast(total).alias(name))
+
+    zero = F.lit(0).cast(total)
+    both = balances("before_balance", "APPROVED").join(balances("after_balance", "APPROVED", "PENDING"), ["as_of_date", "org_unit_id"], "full")
+    both = both.withColumns({name: F.coalesce(name, zero) for name in ("before_balance", "after_balance")})
+    return both.select("as_of_date", "org_unit_id", "before_balance", "after_balance",
+                       (F.col("after_balance") - F.col("before_balance")).cast(total).alias("change"))
+
+
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     """Month-end dates from ``first`` to ``last`` inclusive."""
     out, year, month = [], first.year, first.month

@@ -6,14 +6,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_start, month_fraction
 from ledgerloom.jobs.allocation import ledger_path, totals_path
 from ledgerloom.operators.allocation import AllocationRule
 from ledgerloom.operators.pricing import (
-    PRICED_COLUMNS, effective_rules, price_instruments, run_stats, window_rates,
+    PRICED_COLUMNS, PRICED_SCHEMA, effective_rules, price_instruments, run_stats, window_rates,
 )
-from ledgerloom.plans.allocation_job import read_ledger, read_rows, run_allocation, write_partitions
+from ledgerloom.functions.predicates import compile_filter
+from ledgerloom.plans.allocation_job import read_ledger, run_allocation, write_partitions
+from ledgerloom.plans.versions import add_rows, current_versions, make_current, new_version, read_current
 from ledgerloom.session import dataset_folder
 from ledgerloom.sources.tables import read_table
 
@@ -44,36 +47,60 @@ def price(spark: SparkSession, folder: str, as_of=None, model_id: int = MODEL) -
                              read_table(spark, folder, "ref_interest_rate"), model_id)
 
 
-def _read_priced(spark, folder, dates=None) -> DataFrame:
-    schema = price(spark, folder, MONTH_END).schema
-    df = read_rows(spark, priced_path(spark, folder), schema, "account_id")
-    if dates is not None:
-        df = df.where(F.col("as_of_date").isin(*[F.lit(d).cast("date") for d in dates]))
-    return df.select(*PRICED_COLUMNS)
+_PRICED_KEYS = T.StructType([PRICED_SCHEMA["as_of_date"]])
+
+
+def read_priced(spark: SparkSession, folder: str, dates=None) -> DataFrame:
+    """Rows of the priced instrument table, of some dates or all."""
+    where = None if dates is None else F.col("as_of_date").isin(*[F.lit(d).cast("date") for d in dates])
+    return read_current(spark, priced_path(spark, folder), PRICED_SCHEMA, ["as_of_date"], where).select(*PRICED_COLUMNS)
+
+
+def _store_month(spark: SparkSession, folder: str, as_of, model_id: int, priced: DataFrame, counted: DataFrame) -> DataFrame:
+    """Replace a month of the priced table and its run statistics (of ``counted``, the rows that were to be priced)."""
+    run_id = new_version()
+    add_rows(priced.withColumn("run_id", F.lit(run_id)), priced_path(spark, folder), ["as_of_date"])
+    stats = run_stats(counted, read_table(spark, folder, "ftp_model_rule"), model_id).withColumn("ftp_model_id", F.lit(model_id))
+    write_partitions(stats, stats_path(spark, folder), ["ftp_model_id", "as_of_date"])
+    make_current(spark.range(1).select(F.lit(as_of).cast("date").alias("as_of_date"), F.lit(run_id).alias("run_id")),
+                 priced_path(spark, folder))
+    return read_priced(spark, folder, [as_of])
 
 
 def price_month(spark: SparkSession, folder: str, as_of=MONTH_END, model_id: int = MODEL) -> DataFrame:
-    """Price one month-end and write it back over that date's partition of the priced table.
+    """Price one month-end and write it back in place of that month of the priced table.
 
     Also records the run statistics (processed, matched, skipped).
     """
-    priced = price(spark, folder, as_of, model_id)
-    scope = spark.range(1).select(F.lit(as_of).cast("date").alias("as_of_date"))
-    write_partitions(priced, priced_path(spark, folder), ["as_of_date"], scope)
-    stats = run_stats(_instruments(spark, folder, as_of), read_table(spark, folder, "ftp_model_rule"),
-                      model_id).withColumn("ftp_model_id", F.lit(model_id))
-    write_partitions(stats, stats_path(spark, folder), ["ftp_model_id", "as_of_date"])
-    return _read_priced(spark, folder, [as_of])
+    return _store_month(spark, folder, as_of, model_id, price(spark, folder, as_of, model_id), _instruments(spark, folder, as_of))
+
+
+#: Loans and mortgages of 100,000 or more, which a pricing process of their own prices.
+LARGE_LOANS = {"logic": "AND", "conditions": [
+    {"field": "product_code", "operator": "in", "value": "LOAN_FIXED,LOAN_VAR,MORTGAGE"},
+    {"field": "balance", "operator": "gte", "value": "100000"}]}
+
+
+def reprice_selected(spark: SparkSession, folder: str, as_of=MONTH_END, model_id: int = 2, row_filter: dict = LARGE_LOANS) -> DataFrame:
+    """Price the instruments of a month that a row filter selects; the month's other rows keep the pricing they have.
+
+    The whole month is written back; the run statistics count selected rows only.
+    """
+    rows = _instruments(spark, folder, as_of)
+    selected = compile_filter(rows.schema, row_filter)
+    priced = price_instruments(rows, read_table(spark, folder, "ftp_model_rule"), read_table(spark, folder, "ref_interest_rate"),
+                               model_id, selected=selected)
+    return _store_month(spark, folder, as_of, model_id, priced, rows.where(selected))
 
 
 def price_all_months(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:
     """Price every month-end in one job, each date with its own look-back window."""
-    priced = price(spark, folder, None, model_id)
-    earlier = _read_priced(spark, folder).select("as_of_date").distinct().collect()  # one row per month-end
-    scope = spark.createDataFrame(earlier, "as_of_date date").unionByName(
-        _instruments(spark, folder, None).select("as_of_date").distinct())
-    write_partitions(priced, priced_path(spark, folder), ["as_of_date"], scope)
-    return _read_priced(spark, folder)
+    path, run_id = priced_path(spark, folder), new_version()
+    add_rows(price(spark, folder, None, model_id).withColumn("run_id", F.lit(run_id)), path, ["as_of_date"])
+    dates = (current_versions(spark, path, _PRICED_KEYS).select("as_of_date")
+             .union(_instruments(spark, folder, None).select("as_of_date")).distinct())
+    make_current(dates.withColumn("run_id", F.lit(run_id)), path)
+    return read_priced(spark, folder)
 
 
 def rules_in_force(spark: SparkSession, folder: str, model_id: int = MODEL) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_start
 from ledgerloom.plans.joins import DEFAULT_LIMITS, JoinLimits, lookup_join
@@ -37,6 +38,9 @@ PRICED_COLUMNS = ["upload_batch_id", "as_of_date", "transaction_number", "accoun
                   "product_code", "org_unit_id", "balance", "interest_income",
                   "base_rate", "cost_of_fund", "lp_rate", "lp_amount", "clp_rate", "clp_amount",
                   "buffer_rate", "buffer_amount"]
+_TEXT_COLUMNS = ("upload_batch_id", "transaction_number", "account_id", "customer_id", "product_code", "org_unit_id")
+PRICED_SCHEMA = T.StructType([T.StructField(name, T.StringType() if name in _TEXT_COLUMNS else T.DateType() if name == "as_of_date"
+                                            else T.DecimalType(18, 6)) for name in PRICED_COLUMNS])
 
 
 def effective_rules(rules: DataFrame, model_id: int) -> DataFrame:
@@ -101,11 +105,12 @@ def charge(balance: Column, rate: Column, as_of: Column) -> Column:
 
 
 def price_instruments(instruments: DataFrame, rules: DataFrame, rates: DataFrame, model_id: int,
-                      limits: JoinLimits = DEFAULT_LIMITS) -> DataFrame:
+                      limits: JoinLimits = DEFAULT_LIMITS, selected: Column | None = None) -> DataFrame:
     """Instrument rows with the four component rates and amounts set.
 
     A component without a rule, or whose window holds no rate, gets nulls;
-    earlier values of the pricing columns are replaced.
+    earlier values of the pricing columns are replaced.  With ``selected``, a
+    condition on the instruments, all other rows stay exactly as they are.
     """
     eff = effective_rules(rules, model_id)
     product_dates = instruments.select("product_code", "as_of_date").distinct()
@@ -114,14 +119,16 @@ def price_instruments(instruments: DataFrame, rules: DataFrame, rates: DataFrame
     table = cut_lineage(product_rates(eff, rates, product_dates, limits).select(
         F.col("product_code").alias("_p_product"), F.col("as_of_date").alias("_p_date"),
         *[F.col(f"_rate_{comp}") for comp, _, _ in COMPONENT_COLUMNS]))
-    base = instruments.drop(*[c for _, r, a in COMPONENT_COLUMNS for c in (r, a)])
+    selected = F.lit(True) if selected is None else F.coalesce(selected, F.lit(False))
+    base = instruments.withColumn("_selected", selected).withColumnsRenamed(
+        {c: f"_old_{c}" for _, r, a in COMPONENT_COLUMNS for c in (r, a)})
     joined = lookup_join(base, table, [("product_code", "_p_product"), ("as_of_date", "_p_date")],
                          how="left", limits=limits)
     out = joined
     for comp, rate_col, amount_col in COMPONENT_COLUMNS:
         rate = F.col(f"_rate_{comp}")
-        out = (out.withColumn(rate_col, rate.cast(MONEY))
-               .withColumn(amount_col, charge(F.col("balance"), rate, F.col("as_of_date"))))
+        new = {rate_col: rate.cast(MONEY), amount_col: charge(F.col("balance"), rate, F.col("as_of_date"))}
+        out = out.withColumns({c: F.when(F.col("_selected"), value).otherwise(F.col(f"_old_{c}").cast(MONEY)) for c, value in new.items()})
     return out.select(*PRICED_COLUMNS)
 
 

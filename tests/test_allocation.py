@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from fixtures import D, SEED_DATE, inst, ratio, seed_instruments, seed_ratios
 from ledgerloom.operators.allocation import AllocationRule, Dim, elements_rule, shred
 from ledgerloom.plans.allocation_job import (
-    read_ledger, read_totals, run_allocation, run_allocation_dates,
+    read_ledger, read_runs, read_stages, read_totals, run_allocation, run_allocation_dates,
 )
+from ledgerloom.plans.versions import add_rows
 
 
 def rows(df, *cols):
@@ -140,15 +141,37 @@ def test_all_dates_clustered_by_date_gives_same_ledger(spark, scratch):
     cols = ("as_of_date", "entry_type", "source_account_id", "target_org_unit_id", "allocated_balance")
     assert rows(read_ledger(spark, plain), *cols) == rows(read_ledger(spark, clustered), *cols)
     for d in dates:
-        files = glob.glob(os.path.join(clustered, f"as_of_date={d}", "*", "*.parquet"))
+        files = glob.glob(os.path.join(clustered, "rows", f"as_of_date={d}", "*", "*", "*.parquet"))
         assert len(files) == 1
 
 
-def test_run_with_all_rows_filtered_is_completed_with_zero(spark, scratch):
+def test_run_without_accepted_rows_fails_and_says_why(spark, scratch):
     src = spark.createDataFrame([inst("A1", "MILL-LTD", 0, 0), inst("A2", "MILL-LTD", 0)],
                                 seed_instruments(spark).schema)
     ledger, totals = f"{scratch}/ledger", f"{scratch}/totals"
-    assert run_allocation(spark, AllocationRule("R14"), src, seed_ratios(spark), SEED_DATE, ledger, totals) == "COMPLETED"
+    assert run_allocation(spark, AllocationRule("R14"), src, seed_ratios(spark), SEED_DATE, ledger, totals) == "FAILED"
     t = read_totals(spark, totals, "R14").first()
-    assert (t.status, t.source_row_count, t.output_row_count, t.source_total) == ("COMPLETED", 0, 0, 0)
+    assert (t.status, t.source_row_count, t.output_row_count, t.source_total) == ("FAILED", 0, 0, 0)
+    assert "accepts none" in read_runs(spark, totals, "R14").first().error
+    assert sorted(row[3:] for row in read_stages(spark, totals, "R14").collect()) == [(5, "SOURCE_COUNT", 2), (5, "SOURCE_EXTRACT", 0)]
     assert read_ledger(spark, ledger, rule_id="R14").count() == 0
+
+
+def test_stopped_run_never_shows_and_stages_add_up(spark, scratch):
+    src, lk = seed_instruments(spark, [inst("SAVER-8", "BAKER", 900), inst("SAVER-9", "BAKER", 0)]), seed_ratios(spark)
+    ledger, totals, rule = f"{scratch}/ledger", f"{scratch}/totals", AllocationRule("R15")
+    run_allocation(spark, rule, src, lk, SEED_DATE, ledger, totals)
+    first = read_ledger(spark, ledger, with_run_id=True)
+    run_id = {row.run_id for row in first.collect()}
+    # A run that stops before it is made current leaves rows that nobody reads.
+    add_rows(first.withColumn("run_id", F.lit("run-stopped")), ledger, ["as_of_date", "allocation_id"])
+    assert {row.run_id for row in read_ledger(spark, ledger, with_run_id=True).collect()} == run_id
+    with pytest.raises(Exception):
+        run_allocation(spark, rule, src, lk.drop("ratio"), SEED_DATE, ledger, totals)
+    assert {row.run_id for row in read_ledger(spark, ledger, with_run_id=True).collect()} == run_id
+    run_allocation(spark, rule, src, lk, SEED_DATE, ledger, totals)
+    runs = read_runs(spark, totals, "R15").orderBy("finished_at").collect()
+    assert [(run.status, run.replaced_row_count, bool(run.error)) for run in runs] == [
+        ("COMPLETED", 0, False), ("FAILED", 0, True), ("COMPLETED", 3, False)]
+    stages = {row.event_label: row.row_count for row in read_stages(spark, totals, "R15").collect()}
+    assert stages == {"SOURCE_COUNT": 3, "SOURCE_EXTRACT": 2, "DEBIT_INSERT": 1, "CREDIT_INSERT": 1, "ORPHAN_INSERT": 1}

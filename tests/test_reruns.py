@@ -11,15 +11,16 @@ from ledgerloom.operators.lifecycle import is_maker
 from ledgerloom.plans.allocation_job import read_ledger, read_totals, run_allocation, run_allocation_all_dates
 
 
-def test_allocation_of_an_emptied_date_leaves_no_entries(spark, scratch):
+def test_failed_run_leaves_the_ledger_and_a_rebuild_clears_dates_that_are_gone(spark, scratch):
     ledger, totals, rule = f"{scratch}/ledger", f"{scratch}/totals", AllocationRule("R20")
     source, ratios = seed_instruments(spark), seed_ratios(spark)
     assert run_allocation(spark, rule, source, ratios, SEED_DATE, ledger, totals) == "COMPLETED"
     assert read_ledger(spark, ledger).count() > 0
     assert run_allocation(spark, rule, source.limit(0), ratios, SEED_DATE, ledger, totals) == "FAILED"
-    assert read_ledger(spark, ledger).count() == 0
+    entries = read_ledger(spark, ledger).count()
+    assert entries > 0
     run_allocation_all_dates(spark, rule, source, ratios, ledger, totals)
-    assert read_ledger(spark, ledger).count() > 0
+    assert read_ledger(spark, ledger).count() == entries
     run_allocation_all_dates(spark, rule, source.limit(0), ratios, ledger, totals)
     assert read_ledger(spark, ledger).count() == 0
 

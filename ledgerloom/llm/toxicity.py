@@ -38,7 +38,9 @@ CHANCE = 0.05
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 #: Distinct words whose values or counts a worker remembers; at more, it starts afresh.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
+#: Words compared with the landmarks at once, and bytes of text read at once; both bound a worker's memory.
+COMPARED_WORDS, _TEXT_BYTES = 5000, 1 << 20
 #: Labels that are sent to all executors at most (some 20 bytes each); more are joined with a shuffle.
 BROADCAST_LABELS = 1_000_000
 _PLACES = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in (1, 2, 3)]
@@ -110,17 +112,23 @@ class Landmarks:
         result = np.zeros((len(words), len(self.words)), np.float32)
         if not len(self._hashes):
             return result
-        for begin in range(0, len(words), 5000):
-            owner, hashes, weight = _subsequences(words[begin:begin + 5000])
+        for begin in range(0, len(words), COMPARED_WORDS):
+            owner, hashes, weight = _subsequences(words[begin:begin + COMPARED_WORDS])
             near = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
             known = self._hashes[near] == hashes
             owner, near, weight = owner[known], near[known], weight[known]
             times = self._end[near] - self._begin[near]
             shared = np.repeat(self._begin[near] - np.cumsum(times) + times, times) + np.arange(times.sum())
             cell = np.repeat(owner, times) * len(self.words) + self._owner[shared]
-            part = result[begin:begin + 5000]
+            part = result[begin:begin + COMPARED_WORDS]
             part += np.bincount(cell, np.repeat(weight, times) * self._weight[shared], part.size).reshape(part.shape)
-        return np.minimum(result, 1) ** POWER
+        np.minimum(result, 1, out=result)
+        return np.power(result, POWER, out=result)
+
+    def values(self, words: list[str], of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """``of`` the likeness of each word, without holding that of all words at once."""
+        parts = [of(self.likeness(words[begin:begin + COMPARED_WORDS])) for begin in range(0, len(words), COMPARED_WORDS)]
+        return np.concatenate(parts) if parts else np.zeros(0)
 
 
 class Phrases:
@@ -138,7 +146,7 @@ class Phrases:
             self._near = {}
         if new := [token for token in set(tokens) if token not in self._near]:
             words = list(map(plain, new))
-            alike = self._landmarks.likeness(words).max(1) >= NEAR
+            alike = self._landmarks.values(words, lambda likeness: likeness.max(1)) >= NEAR
             self._near.update((token, bool(near) or not word or word in self._words) for token, word, near in zip(new, words, alike))
         found, run = [], []
         for token in [*tokens, None]:
@@ -237,7 +245,7 @@ class ToxicityModel:
     def word_values(self, tokens: list[str]) -> np.ndarray:
         """How toxic the machine finds each word."""
         words = list(map(plain, tokens))
-        value = self.landmarks.likeness(words) @ self._weights
+        value = self.landmarks.values(words, lambda likeness: likeness @ self._weights)
         value[[word in self._ordinary for word in words]] = self._calm
         return value
 
@@ -270,7 +278,7 @@ def _text_counts(texts: DataFrame, parts: Callable[[str, int], set[str]]) -> Dat
                 "word": pa.array(found, pa.string()), "toxic": pa.array([counts[1][word] for word in found], pa.int64()),
                 "other": pa.array([counts[0][word] for word in found], pa.int64())})
 
-        for batch in slices(batches):
+        for batch in slices(batches, most=_TEXT_BYTES):
             for text, toxic in zip(text_column(batch).to_pylist(), batch.column("toxic").to_pylist()):
                 counts[toxic].update(parts(text, toxic))
                 if len(counts[0]) + len(counts[1]) > REMEMBERED_WORDS:
@@ -374,7 +382,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_l
 
 def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:
     known: dict[str, float] = {}
-    for batch in slices(batches):
+    for batch in slices(batches, most=_TEXT_BYTES):
         texts = [model.parts(text) if model.landmarks else [] for text in text_column(batch).to_pylist()]
         if len(known) > REMEMBERED_WORDS:
             known = {}

@@ -117,17 +117,32 @@ def _spans(text: Column, number: int, rule: Rule) -> Column:
     """Matches from left to right without overlap, as structs of start, rule, end; those too short are left out."""
     empty = F.array().cast("array<struct<start:int,rule:int,end:int>>")
 
+    def add(state: Column, one: Column) -> Column:
+        start = state["end"] + one["gap"]
+        end = start + one["length"]
+        span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
+        return F.struct(end.alias("end"), F.when(one["secret"] >= rule.least, F.concat(state["spans"], F.array(span)))
+                        .otherwise(state["spans"]).alias("spans"))
+
+    # Each step copies the list so far, so lists are built for runs of matches, about as many runs as
+    # there are matches in each, and joined at the end.
     def placed(cut: Column) -> Column:
-        def add(state: Column, k: Column) -> Column:
-            start = state["end"] + F.char_length(F.get(cut["parts"], k))
-            end = start + F.char_length(F.get(cut["found"], k))
-            span = F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end"))
-            long_enough = F.char_length(F.get(cut["secrets"], k)) >= rule.least
-            return F.struct(end.alias("end"), F.when(long_enough, F.concat(state["spans"], F.array(span)))
-                            .otherwise(state["spans"]).alias("spans"))
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(cut["found"]) - 1),
-                           F.struct(F.lit(0).alias("end"), empty.alias("spans")), add, lambda state: state["spans"])
+        lengths = F.transform(F.sequence(F.lit(0), F.size(cut["found"]) - 1), lambda k: F.struct(
+            F.char_length(F.get(cut["parts"], k)).alias("gap"), F.char_length(F.get(cut["found"], k)).alias("length"),
+            F.char_length(F.get(cut["secrets"], k)).alias("secret")))
+        return let(lengths, lambda all_lengths: let(F.ceil(F.sqrt(F.size(all_lengths))).cast("int"), lambda held: let(F.transform(
+            F.sequence(F.lit(0), F.floor((F.size(all_lengths) - 1) / held).cast("int")),
+            lambda run: F.slice(all_lengths, run * held + 1, held)), joined)))
+
+    def joined(runs: Column) -> Column:
+        def begin(state: Column, run: Column) -> Column:
+            end = F.aggregate(run, state["end"], lambda so_far, one: so_far + one["gap"] + one["length"])
+            return F.struct(end.alias("end"), F.concat(state["begins"], F.array(state["end"])).alias("begins"))
+
+        nowhere = F.struct(F.lit(0).alias("end"), F.array().cast("array<int>").alias("begins"))
+        return let(F.aggregate(runs, nowhere, begin, lambda state: state["begins"]), lambda begins: F.flatten(F.transform(
+            runs, lambda run, k: F.aggregate(run, F.struct(F.get(begins, k).alias("end"), empty.alias("spans")), add,
+                                             lambda state: state["spans"]))))
 
     return F.when(text.rlike(rule.pattern), _cut(text, rule, placed)).otherwise(empty)
 

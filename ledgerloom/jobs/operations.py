@@ -6,14 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.jobs import allocation as alloc
 from ledgerloom.jobs.pricing import price
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.operators import monitoring as mon
 from ledgerloom.operators.allocation import MGMT_LEDGER_SOURCE, AllocationRule, shred
-from ledgerloom.plans.allocation_job import read_ledger, read_or_empty, run_allocation, write_partitions
+from ledgerloom.plans.allocation_job import read_ledger, read_totals, run_allocation, run_allocation_all_dates, write_partitions
 from ledgerloom.plans.batch import Step, run_batch
+from ledgerloom.plans.versions import add_rows, make_current, new_version, read_or_empty
 from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources import inbox
 from ledgerloom.sources.tables import MANAGED_TABLES, read_table
@@ -116,6 +118,29 @@ BATCH_TO_APPROVE = "UBA-00-000000"
 CHECKER = "u_chk_mona"
 
 
+def four_eyes_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose recorded review breaks the four-eyes rule or was done by someone without the right to."""
+    return lc.four_eyes_breaches(read_table(spark, folder, "upload_batch"), read_table(spark, folder, "user_group"))
+
+
+def upload_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """The upload register with the status that the last accepted request gave each upload."""
+    stored = read_or_empty(spark, f"{dataset_folder(spark, folder, 'upload_status')}/current",
+                           "upload_batch_id string, new_status string, run_id string, committed_at timestamp")
+    last = stored.groupBy("upload_batch_id").agg(F.max_by("new_status", F.struct("committed_at", "run_id")).alias("new_status"))
+    register = read_table(spark, folder, "upload_batch")
+    return register.join(last, "upload_batch_id", "left").withColumn("status", F.coalesce("new_status", "status")).select(register.columns)
+
+
+def change_statuses(spark: SparkSession, folder: str, requests: DataFrame, order_by: tuple[str, ...] = ("target_status", "actor")) -> DataFrame:
+    """Apply status requests by the rights of their actors, store the new statuses, and return the answer to each request."""
+    makers = read_table(spark, folder, "ref_static_allocation").select("upload_batch_id", "maker_id").distinct()
+    answers = cut_lineage(lc.apply_transitions(spark, upload_statuses(spark, folder), requests, read_table(spark, folder, "user_group"), makers, order_by))
+    changed = answers.where("accepted").groupBy("upload_batch_id").agg(F.max_by("to_status", "step").alias("new_status"))
+    make_current(changed.withColumn("run_id", F.lit(new_version())), dataset_folder(spark, folder, "upload_status"))
+    return answers
+
+
 def approve_allocation_upload(spark: SparkSession, folder: str, batch_id: str = BATCH_TO_APPROVE,
                               checker: str = CHECKER) -> DataFrame:
     """Approve every ratio row of one upload, stamping the checker, and rewrite the table.
@@ -139,9 +164,21 @@ def approve_allocation_upload(spark: SparkSession, folder: str, batch_id: str =
 
 
 def delete_rejected_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Instrument rows left after removing rejected and draft uploads."""
-    rows = lc.without_batches(read_table(spark, folder, "proc_inst_data"), read_table(spark, folder, "upload_batch"))
-    return rows.select("upload_batch_id", "as_of_date", "account_id", "customer_id", "balance")
+    """Remove rejected and draft uploads from the instrument table; returns the rows that are left.
+
+    Only dates with such rows are written anew; the others are read as they are.
+    """
+    table, batches = read_table(spark, folder, "proc_inst_data"), read_table(spark, folder, "upload_batch")
+    doomed = lc.rows_of_batches(table, lc.deletable_batches(batches), key="_del")
+    dates = [row[0] for row in doomed.select("as_of_date").distinct().collect()]  # a row per month-end at most
+    affected = F.coalesce(F.col("as_of_date").isin(dates), F.lit(None in dates))
+    path, run_id = dataset_folder(spark, folder, "proc_inst_data"), new_version()
+    if dates:
+        add_rows(lc.without_batches(table.where(affected), batches).withColumn("run_id", F.lit(run_id)), path, ["as_of_date"])
+        make_current(spark.createDataFrame([(date, run_id) for date in dates], "as_of_date date, run_id string"), path)
+    rewritten = read_or_empty(spark, f"{path}/rows", T.StructType([*table.schema.fields, T.StructField("run_id", T.StringType())])).where(F.col("run_id") == run_id)
+    return table.where(~affected).unionByName(rewritten.select(table.columns)).select(
+        "upload_batch_id", "as_of_date", "account_id", "customer_id", "balance")
 
 
 def delete_batches_in_table(spark: SparkSession, table_path: str, batches: DataFrame) -> list:
@@ -187,7 +224,7 @@ def promote_instrument_uploads(spark: SparkSession, folder: str) -> DataFrame:
         write_partitions(rows, processing, ["upload_batch_id"])
         marks = todo.select(F.col("_ok").alias("upload_batch_id"), F.lit("PROCESSED").alias("status"))
         write_partitions(marks, status_path, ["upload_batch_id"])
-    promoted = spark.read.parquet(processing)
+    promoted = read_or_empty(spark, processing, staging.schema)
     return lc.rows_of_batches(promoted, approved).select(*PROMOTED_COLUMNS)
 
 
@@ -198,9 +235,9 @@ POST_APPROVAL_RULES = ("R-SHRED-BAL", "R-STATIC", "R-FIXDIM")
 def post_approval_runs(spark: SparkSession, folder: str) -> DataFrame:
     """After the latest instrument approval, run its configured rules in order and log each.
 
-    Each rule runs for every month-end the approved upload holds.  A rule
-    failing (for example no source rows) marks it FAILED and the rules after
-    it SKIPPED.
+    Each rule runs once, for every month-end that the approved upload holds.  A rule
+    that finds no source rows or stops with an error is FAILED, and the rules after
+    it are SKIPPED.
     """
     rules = {r.rule_id: r for r in (alloc.SHRED_BALANCE, alloc.STATIC_FUNDING_SHARE, alloc.SHRED_FIXED_DIMS)}
     register = read_table(spark, folder, "upload_batch")
@@ -219,14 +256,17 @@ def post_approval_runs(spark: SparkSession, folder: str) -> DataFrame:
     log, halted = [], False
     for order, rule_id in enumerate(POST_APPROVAL_RULES, start=1):
         rule = rules[rule_id]
-        for d in dates or [None]:
-            if halted or d is None:
-                log.append((batch, order, rule_id, d, "SKIPPED", None))
-                continue
-            status = run_allocation(spark, rule, inst, lookup if rule.lookup_table else None, d, path, tpath)
-            rows = read_ledger(spark, path, rule_id=rule_id, dates=[d]).count() if status == "COMPLETED" else 0
-            log.append((batch, order, rule_id, d, "SUCCESS" if status == "COMPLETED" else "FAILED", rows))
-            halted = halted or status != "COMPLETED"
+        if halted or not dates:
+            log += [(batch, order, rule_id, date, "SKIPPED", None) for date in dates or [None]]
+            continue
+        try:
+            status = run_allocation_all_dates(spark, rule, inst, lookup if rule.lookup_table else None, path, tpath, dates=dates)
+            written = {row.as_of_date: row.output_row_count for row in read_totals(spark, tpath, rule_id).collect()}
+        except Exception:  # the run and its error are in the ledger's list of runs
+            status, written = {}, {}
+        log += [(batch, order, rule_id, date, "SUCCESS", written[date]) if status.get(date) == "COMPLETED"
+                else (batch, order, rule_id, date, "FAILED", 0) for date in dates]
+        halted = any(status.get(date) != "COMPLETED" for date in dates)
     return spark.createDataFrame(log, "upload_batch_id string, step_order int, rule_id string, "
                                       "as_of_date date, status string, output_rows bigint")
 

@@ -1,6 +1,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from ledgerloom.operators import lifecycle as lc
 from ledgerloom.operators import monitoring as mon
 from ledgerloom.operators import reports as rep
@@ -104,3 +106,44 @@ def test_second_approval_keeps_the_first(spark, data_dir):
         rows = approve_allocation_upload(spark, folder, upload, "checker of the test")
     mine = rows.where(rows["upload_batch_id"].isin(uploads))
     assert mine.count() and mine.where("status = 'APPROVED' and checker_id = 'checker of the test'").count() == mine.count()
+
+
+def test_of_two_conflicting_requests_the_first_is_accepted(spark):
+    batches = spark.createDataFrame([("B1", "PENDING", "alice"), ("B2", "DRAFT", "bob")], "upload_batch_id string, status string, maker_id string")
+    groups = spark.createDataFrame([("carol", False, True, True), ("bob", True, False, True), ("dave", True, True, False)],
+                                   "user_id string, can_make boolean, can_check boolean, is_active boolean")
+    makers = spark.createDataFrame([("B2", "carol"), ("B2", None)], "upload_batch_id string, maker_id string")
+    asked = [("B1", 1, "REJECTED", "carol"), ("B1", 2, "APPROVED", "carol"), ("B1", 3, "PENDING", "bob"), ("B1", 4, "APPROVED", "dave"),
+             ("B1", 5, "APPROVED", "carol"), ("B2", 1, "PENDING", "bob"), ("B2", 2, "APPROVED", "carol"), (None, 1, "APPROVED", None)]
+    requests = spark.createDataFrame(asked, "upload_batch_id string, at int, target_status string, actor string")
+    got = {(r.upload_batch_id, r.step): (r.from_status, r.accepted) for r in lc.apply_transitions(spark, batches, requests, groups, makers, ("at",)).collect()}
+    assert got == {("B1", 1): ("PENDING", True), ("B1", 2): ("REJECTED", False), ("B1", 3): ("REJECTED", True), ("B1", 4): ("PENDING", False),
+                   ("B1", 5): ("PENDING", True), ("B2", 1): ("DRAFT", True), ("B2", 2): ("PENDING", False), (None, 1): (None, False)}
+
+
+def test_makers_in_the_register_and_in_the_rows_may_not_approve(spark):
+    register = spark.createDataFrame([("B1", "anna")], "upload_batch_id string, maker_id string")
+    rows = spark.createDataFrame([("B1", "team"), ("B1", None)], "upload_batch_id string, maker_id string")
+    assert [lc.is_maker(user, "B1", register, rows) for user in ("anna", "team", "mona")] == [True, True, False]
+
+
+def test_stopped_batch_goes_on_and_a_finished_one_runs_again(spark, scratch):
+    from ledgerloom.plans.journal import JournalStep, StepResult, execution_log, run_with_journal
+    ran, day = [], dt.date(2026, 1, 31)
+
+    def step(name, result=StepResult(2, 3), error=None):
+        def run():
+            ran.append(name)
+            if error:
+                raise error
+            return result
+        return JournalStep("TEST", name, run)
+
+    with pytest.raises(KeyboardInterrupt):  # stands for a machine that goes down
+        run_with_journal(spark, "B", day, [step("a"), step("b", error=KeyboardInterrupt())], scratch)
+    assert [row.status for row in execution_log(spark, scratch).collect()] == ["RUNNING"]
+    steps = run_with_journal(spark, "B", day, [step("a"), step("b"), step("c", error=ValueError("no")), step("d")], scratch)
+    assert ran == ["a", "b", "b", "c"]
+    assert [row.status for row in steps.orderBy("step_order").collect()] == ["COMPLETED", "COMPLETED", "FAILED", "SKIPPED"]
+    assert run_with_journal(spark, "B", day, [step("a"), step("b")], scratch).count() == 2 and ran[4:] == ["a", "b"]
+    assert sorted(row.status for row in execution_log(spark, scratch).collect()) == ["COMPLETED", "PARTIAL"]

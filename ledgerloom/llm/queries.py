@@ -15,7 +15,13 @@ from ledgerloom.llm.tokens import read_tokenizer
 from ledgerloom.session import cut_lineage, workspace
 
 
+def _send_fewer_texts_at_once(spark: SparkSession) -> None:
+    """Python workers get texts in batches; ten thousand rows, the usual number, take much memory on both sides."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    _send_fewer_texts_at_once(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -125,6 +131,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Corpus stage: one document of each group that shares 80 % of its five-word shingles."""
+    _send_fewer_texts_at_once(spark)
     return ngram_join.without_near_copies(docs)
 
 
@@ -135,4 +142,5 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def pack_corpus(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Corpus stage: token ids of all documents, placed in sequences of 1,024."""
+    _send_fewer_texts_at_once(spark)
     return packing.pack_documents(docs, read_tokenizer("byte_bpe_50k.json"), end_id=0)

@@ -39,8 +39,8 @@ CHANCE = 0.05
 TOXIC_SCORE = 0.3
 #: Distinct words whose values or counts a worker remembers; at more, it starts afresh.
 REMEMBERED_WORDS = 100_000
-#: Words compared with the landmarks at once, and bytes of text read at once; both bound a worker's memory.
-COMPARED_WORDS, _TEXT_BYTES = 5000, 1 << 20
+#: Pairs of a word and a landmark compared at once, and bytes of text read at once; both bound a worker's memory.
+COMPARED_PAIRS, _TEXT_BYTES = 1 << 19, 1 << 20
 #: Labels that are sent to all executors at most (some 20 bytes each); more are joined with a shuffle.
 BROADCAST_LABELS = 1_000_000
 _PLACES = [np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in (1, 2, 3)]
@@ -101,6 +101,7 @@ class Landmarks:
 
     def __init__(self, words: list[str]) -> None:
         self.words = words
+        self._at_once = max(1, COMPARED_PAIRS // max(1, len(words)))
         owner, hashes, weight = _subsequences(words)
         order = np.argsort(hashes, kind="stable")
         self._owner, self._weight = owner[order], weight[order]
@@ -112,22 +113,22 @@ class Landmarks:
         result = np.zeros((len(words), len(self.words)), np.float32)
         if not len(self._hashes):
             return result
-        for begin in range(0, len(words), COMPARED_WORDS):
-            owner, hashes, weight = _subsequences(words[begin:begin + COMPARED_WORDS])
+        for begin in range(0, len(words), self._at_once):
+            owner, hashes, weight = _subsequences(words[begin:begin + self._at_once])
             near = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
             known = self._hashes[near] == hashes
             owner, near, weight = owner[known], near[known], weight[known]
             times = self._end[near] - self._begin[near]
             shared = np.repeat(self._begin[near] - np.cumsum(times) + times, times) + np.arange(times.sum())
             cell = np.repeat(owner, times) * len(self.words) + self._owner[shared]
-            part = result[begin:begin + COMPARED_WORDS]
+            part = result[begin:begin + self._at_once]
             part += np.bincount(cell, np.repeat(weight, times) * self._weight[shared], part.size).reshape(part.shape)
         np.minimum(result, 1, out=result)
         return np.power(result, POWER, out=result)
 
     def values(self, words: list[str], of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """``of`` the likeness of each word, without holding that of all words at once."""
-        parts = [of(self.likeness(words[begin:begin + COMPARED_WORDS])) for begin in range(0, len(words), COMPARED_WORDS)]
+        parts = [of(self.likeness(words[begin:begin + self._at_once])) for begin in range(0, len(words), self._at_once)]
         return np.concatenate(parts) if parts else np.zeros(0)
 
 

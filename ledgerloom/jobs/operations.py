@@ -314,3 +314,23 @@ def chain_on_ledger(spark: SparkSession, folder: str, as_of=dt.date(2025, 6, 30)
     run_allocation(spark, CHAINED_RULE, source, read_table(spark, folder, "ref_static_distribution"),
                    as_of, path, tpath, layout=MGMT_LEDGER_SOURCE)
     return read_ledger(spark, path, MGMT_LEDGER_SOURCE, CHAINED_RULE.rule_id, [as_of])
+
+
+def latest_instrument_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the instrument table of rows that were sent again, so that no balance counts twice.
+
+    Rows of one instrument (account and transaction number) and month-end are
+    versions of it, and the last loaded stays.  Rows without a transaction number
+    all stay, and so do different versions loaded at the same time.  Of equal rows one stays.
+    The superseded versions are stored beside the cleaned table.
+    """
+    keys = ["as_of_date", "account_id", "transaction_number"]
+    rows = read_table(spark, folder, "proc_inst_data")
+    latest = rows.where("transaction_number is not null").groupBy(keys).agg(F.max("loaded_at").alias("latest"))
+    judged = rows.join(latest, keys, "left").withColumn("superseded", F.coalesce(F.col("loaded_at") < F.col("latest"), F.lit(False))).drop("latest")
+    run_id, path = new_version(), dataset_folder(spark, folder, "proc_inst_data_latest")
+    for superseded, area in ((True, f"{path}_superseded"), (False, path)):
+        part = judged.where(F.col("superseded") == superseded).select(rows.columns)
+        add_rows((part if superseded else part.distinct()).withColumn("run_id", F.lit(run_id)), area, ["as_of_date"])
+    schema = T.StructType([*rows.schema.fields, T.StructField("run_id", T.StringType())])
+    return read_or_empty(spark, f"{path}/rows", schema).where(F.col("run_id") == run_id).select(rows.columns)

@@ -193,3 +193,26 @@ def gl_reclass_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
                        (F.coalesce("posted_total", zero) - F.coalesce("source_total", zero)).cast(rep.SUM)
                        .alias("difference"),
                        F.coalesce("entries", zero).cast("bigint").alias("entries"))
+
+
+def balance_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """How each org's balance moved from one month-end to the next: new, closed and changed accounts.
+
+    opening + new + closed + changed = closing.  An account that moves to
+    another org closes at the one and is new at the other.
+    """
+    total, zero = "decimal(38,6)", F.lit(0).cast("decimal(38,6)")
+    rows = read_table(spark, folder, "proc_inst_data").select("as_of_date", "org_unit_id", "account_id", "balance")
+    held = rows.groupBy("as_of_date", "org_unit_id", "account_id").agg(F.sum("balance").cast(total).alias("balance"))
+    following = rows.select("as_of_date").distinct().select(  # a row per month-end
+        "as_of_date", F.lead("as_of_date").over(Window.orderBy("as_of_date")).alias("next_date"))
+    nothing = F.lit(None).cast(total)
+    now = held.select("as_of_date", "org_unit_id", "account_id", F.col("balance").alias("now"), nothing.alias("before"))
+    before = held.join(F.broadcast(following), "as_of_date").where("next_date is not null").select(
+        F.col("next_date").alias("as_of_date"), "org_unit_id", "account_id", nothing.alias("now"), F.col("balance").alias("before"))
+    accounts = now.unionByName(before).groupBy("as_of_date", "org_unit_id", "account_id").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    sums = {"opening_balance": F.col("before"), "new_balance": F.when(F.col("before").isNull(), F.col("now")),
+            "closed_balance": F.when(F.col("now").isNull(), -F.col("before")), "changed_balance": F.col("now") - F.col("before"),
+            "closing_balance": F.col("now")}
+    return accounts.groupBy("as_of_date", "org_unit_id").agg(
+        *(F.coalesce(F.sum(value).cast(total), zero).alias(name) for name, value in sums.items()))

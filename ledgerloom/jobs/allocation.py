@@ -17,14 +17,15 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.predicates import any_nonzero, member_filter
 from ledgerloom.operators.allocation import (
     INSTRUMENT_SOURCE, LEDGER_GL_SOURCE, MONEY, AllocationRule, Dim, elements_rule, output_dim_pairs,
-    prepare_lookup, prepare_source, shred,
+    prepare_lookup, prepare_source, share_out, shred,
 )
 from ledgerloom.plans.allocation_job import (
     control_totals, read_ledger, read_stages, read_totals, run_allocation, run_allocation_all_dates,
     run_allocation_dates,
 )
 from ledgerloom.plans.joins import lookup_join
-from ledgerloom.session import dataset_folder
+from ledgerloom.plans.versions import read_or_empty
+from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources.tables import INSTRUMENT_ELEMENTS, read_table
 
 MONTH_END = dt.date(2025, 6, 30)
@@ -246,6 +247,50 @@ def pending_ratio_impact(spark: SparkSession, folder: str) -> DataFrame:
                        (F.col("after_balance") - F.col("before_balance")).cast(total).alias("change"))
 
 
+LAST_BUILD = dt.datetime(2025, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def _built_path(spark: SparkSession, folder: str) -> str:
+    return dataset_folder(spark, folder, "ledger_built_until")
+
+
+def ledger_built_until(spark: SparkSession, folder: str) -> dt.datetime | None:
+    """Load time up to which the ledger holds the instruments, as the last rebuild stored it."""
+    stored = read_or_empty(spark, _built_path(spark, folder), "loaded_until timestamp, built_at timestamp")
+    micros = stored.agg(F.unix_micros(F.max_by("loaded_until", "built_at"))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
+def rebuild_changed_months(spark: SparkSession, folder: str, built_until: dt.datetime | None = LAST_BUILD) -> DataFrame:
+    """Redo the customer-ratio shred of the month-ends that got instrument rows since the last build; returns the changes per org.
+
+    Rows loaded at ``built_until`` or later are new; with None, the time that the
+    last rebuild stored counts, and without one every row is new.  Ledger entries of other
+    month-ends stay as they are.  The latest load time is stored at the end:
+    a rebuild that stops is done again, and rows of that very moment count as
+    new once more, since others may still arrive with them.
+    """
+    source = read_table(spark, folder, "proc_inst_data")
+    built_until = built_until or ledger_built_until(spark, folder)
+    is_new = F.lit(True) if built_until is None else F.coalesce(F.col("loaded_at") >= F.lit(built_until), F.lit(False))
+    # A row per month-end, stored before the run, so that rows arriving meanwhile stay new.
+    changed = cut_lineage(source.where(is_new).groupBy("as_of_date").agg(F.max("loaded_at").alias("latest")))
+    dates = [row.as_of_date for row in changed.select("as_of_date").collect()]
+    lookup = read_table(spark, folder, "ref_static_allocation")
+    if dates:
+        run_allocation_all_dates(spark, SHRED_BALANCE, source, lookup, ledger_path(spark, folder), totals_path(spark, folder), dates=dates)
+        (changed.agg(F.max("latest").alias("loaded_until")).withColumn("built_at", F.current_timestamp())
+         .write.mode("append").parquet(_built_path(spark, folder)))
+    total, zero = "decimal(38,6)", F.lit(0).cast("decimal(38,6)")
+    rows = source.where(F.col("as_of_date").isin(dates) & (F.col("balance") != 0)).select(
+        "as_of_date", "customer_id", "org_unit_id", "balance", is_new.alias("is_new"))
+    shares = share_out(rows, lookup, "customer_id", "target_org_unit_id", ["balance"])
+    sums = shares.groupBy("as_of_date", F.col("share_org").alias("org_unit_id")).agg(
+        F.coalesce(F.sum(F.when(~F.col("is_new"), F.col("balance"))).cast(total), zero).alias("previous_balance"),
+        F.sum("balance").cast(total).alias("new_balance"))
+    return sums.withColumn("change", (F.col("new_balance") - F.col("previous_balance")).cast(total))
+
+
 def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     """Month-end dates from ``first`` to ``last`` inclusive."""
     out, year, month = [], first.year, first.month

@@ -12,12 +12,13 @@ from ledgerloom.functions.dates import days_in_month, days_in_year, lookback_sta
 from ledgerloom.jobs.allocation import ledger_path, totals_path
 from ledgerloom.operators.allocation import AllocationRule
 from ledgerloom.operators.pricing import (
-    PRICED_COLUMNS, PRICED_SCHEMA, effective_rules, price_instruments, run_stats, window_rates,
+    PRICED_COLUMNS, PRICED_SCHEMA, effective_rules, price_instruments, pricing_gaps, run_stats, window_rates,
 )
 from ledgerloom.functions.predicates import compile_filter
+from ledgerloom.plans.joins import lookup_join
 from ledgerloom.plans.allocation_job import read_ledger, run_allocation, write_partitions
 from ledgerloom.plans.versions import add_rows, current_versions, make_current, new_version, read_current
-from ledgerloom.session import dataset_folder
+from ledgerloom.session import cut_lineage, dataset_folder
 from ledgerloom.sources.tables import read_table
 
 MODEL = 1
@@ -217,3 +218,43 @@ def margin_by_product(spark: SparkSession, folder: str, model_id: int = MODEL) -
                  F.sum(F.coalesce("interest_income", zero)).cast("decimal(28,6)").alias("income_total"),
                  F.sum(charge).cast("decimal(28,6)").alias("charge_total"))
             .withColumn("margin", (F.col("income_total") - F.col("charge_total")).cast("decimal(28,6)")))
+
+
+#: What the log of unpriced instruments holds: a row per instrument row, model and component without a price.
+UNPRICED_SCHEMA = T.StructType([
+    PRICED_SCHEMA["as_of_date"], T.StructField("account_id", T.StringType()), T.StructField("transaction_number", T.StringType()),
+    T.StructField("product_code", T.StringType()), T.StructField("ftp_model_id", T.LongType()),
+    T.StructField("component", T.StringType()), T.StructField("reason", T.StringType())])
+
+
+def unpriced_path(spark: SparkSession, folder: str) -> str:
+    """Log of the instruments that stay unpriced."""
+    return dataset_folder(spark, folder, "ftp_unpriced")
+
+
+def read_unpriced(spark: SparkSession, folder: str) -> DataFrame:
+    """Instruments that stayed unpriced when the gaps of their date were last listed."""
+    return read_current(spark, unpriced_path(spark, folder), UNPRICED_SCHEMA, ["as_of_date"]).drop("run_id")
+
+
+def list_pricing_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """What each pricing model can't price at each month-end, why, and how many instruments that leaves unpriced.
+
+    Every unpriced instrument is logged, with its component and the reason.
+    """
+    instruments = _instruments(spark, folder)
+    totals = instruments.groupBy("as_of_date", "product_code").agg(
+        F.count(F.lit(1)).alias("instruments"), F.sum("balance").cast("decimal(38,6)").alias("balance"))
+    gaps = cut_lineage(pricing_gaps(cut_lineage(totals), read_table(spark, folder, "ftp_model_rule"),
+                                    read_table(spark, folder, "ref_interest_rate")))
+    run_id, path = new_version(), unpriced_path(spark, folder)
+    # One list per date and product, so that the join gives each instrument once.
+    reasons = gaps.groupBy(F.col("as_of_date").alias("_date"), F.col("product_code").alias("_product")).agg(
+        F.collect_list(F.struct("ftp_model_id", "component", "reason")).alias("_gaps"))
+    unpriced = lookup_join(instruments.select("as_of_date", "account_id", "transaction_number", "product_code"), reasons,
+                           [("as_of_date", "_date"), ("product_code", "_product")], how="inner")
+    add_rows(unpriced.select("as_of_date", "account_id", "transaction_number", "product_code", F.inline("_gaps"))
+             .withColumn("run_id", F.lit(run_id)), path, ["as_of_date"])
+    dates = current_versions(spark, path, _PRICED_KEYS).select("as_of_date").union(totals.select("as_of_date")).distinct()
+    make_current(dates.withColumn("run_id", F.lit(run_id)), path)
+    return gaps.select("ftp_model_id", "as_of_date", "product_code", "component", "reason", "rule_id", "instruments", "balance")

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.predicates import any_nonzero
 from ledgerloom.jobs.allocation import GL_RECLASS, MONTH_END, SHRED_BALANCE, shred_totals_lazy
 from ledgerloom.operators import reports as rep
-from ledgerloom.operators.allocation import LEDGER_GL_SOURCE, prepare_lookup, shred
+from ledgerloom.operators.allocation import LEDGER_GL_SOURCE, prepare_lookup, share_out, shred
 from ledgerloom.plans.joins import lookup_join
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import INSTRUMENT_ELEMENTS, read_table
 
 ACCOUNT = "A0000000000001"
 
@@ -216,3 +216,76 @@ def balance_movement(spark: SparkSession, folder: str) -> DataFrame:
             "closing_balance": F.col("now")}
     return accounts.groupBy("as_of_date", "org_unit_id").agg(
         *(F.coalesce(F.sum(value).cast(total), zero).alias(name) for name, value in sums.items()))
+
+
+def instruments_against_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Instrument amounts against the general ledger for every month-end, org and financial element.
+
+    Both sides are summed before they meet, so the join holds a row per date, org
+    and element.  A side without entries has no total, which is not the same as a total of 0.
+    """
+    keys, total, zero = ["as_of_date", "org_unit_id"], "decimal(38,6)", F.lit(0).cast("decimal(38,6)")
+    labels = [label for label, _ in INSTRUMENT_ELEMENTS]
+    sums = read_table(spark, folder, "proc_inst_data").groupBy(*keys).agg(
+        *(F.sum(column).cast(total).alias(label) for label, column in INSTRUMENT_ELEMENTS))
+    instruments = sums.unpivot(keys, labels, "financial_element", "instrument_total").where("instrument_total is not null")
+    ledger = (read_table(spark, folder, "proc_gl_data").where(F.col("financial_element").isin(labels) & F.col("balance").isNotNull())
+              .groupBy(*keys, "financial_element").agg(F.sum("balance").cast(total).alias("ledger_total")))
+    difference = (F.coalesce("instrument_total", zero) - F.coalesce("ledger_total", zero)).cast(total)
+    status = (F.when(F.col("ledger_total").isNull(), "ONLY_INSTRUMENTS").when(F.col("instrument_total").isNull(), "ONLY_LEDGER")
+              .when(F.col("instrument_total") == F.col("ledger_total"), "MATCHED").otherwise("DIFFERENT"))
+    return instruments.join(ledger, [*keys, "financial_element"], "full").select(
+        *keys, "financial_element", "instrument_total", "ledger_total", difference.alias("difference"), status.alias("status"))
+
+
+def orphan_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why instruments of a customer find no approved ratio, for every month-end: what to supply or approve.
+
+    Instruments are summed per date and customer first; ratios and customers are
+    looked up for these sums only, so a customer with very many rows costs one lookup.
+    """
+    ratios = read_table(spark, folder, "ref_static_allocation")
+    undated, approved, pending = F.col("as_of_date").isNull(), F.col("status") == "APPROVED", F.col("status") == "PENDING"
+    of_customer = ratios.groupBy("customer_id").agg(
+        F.max(undated).alias("any_fits"), F.max(undated & approved).alias("any_approved"), F.max(undated & pending).alias("any_pending"))
+    of_date = ratios.where(~undated).groupBy("customer_id", "as_of_date").agg(
+        F.lit(True).alias("dated_fits"), F.max(approved).alias("dated_approved"), F.max(pending).alias("dated_pending"))
+    customers = read_table(spark, folder, "dim_customer").select("customer_id", F.lit(True).alias("known")).distinct()
+    held = (read_table(spark, folder, "proc_inst_data").where(any_nonzero(["balance", "interest_income"]))
+            .groupBy("as_of_date", "customer_id").agg(F.count(F.lit(1)).alias("orphan_rows"), F.sum("balance").cast("decimal(38,6)").alias("orphan_balance")))
+    found = (held.join(of_customer, "customer_id", "left").join(of_date, ["customer_id", "as_of_date"], "left")
+             .join(customers, "customer_id", "left"))
+
+    def either(what: str):
+        return F.coalesce(f"any_{what}", F.lit(False)) | F.coalesce(f"dated_{what}", F.lit(False))
+
+    cause = (F.when(either("pending"), "PENDING").when(either("fits"), "NOT_APPROVED").when(F.col("any_fits").isNotNull(), "OTHER_DATE")
+             .when(F.col("known").isNull(), "UNKNOWN_CUSTOMER").otherwise("NO_RATIO"))
+    return found.where(~either("approved")).select("as_of_date", "customer_id", "orphan_rows", "orphan_balance", cause.alias("cause"))
+
+
+LEDGER_COSTS = ("IE", "FEE", "OPEX")  # financial elements that count as costs of an org
+
+
+def profit_by_org(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit of every org for every month-end: interest income, less funding charges, less the ledger costs passed on to it.
+
+    Instruments are shared out by the ratios of their customer, ledger costs by
+    the org reclass driver.
+    """
+    total, zero = "decimal(38,6)", F.lit(0).cast("decimal(38,6)")
+    charges = [F.coalesce(name, zero) for name in ("cost_of_fund", "lp_amount", "clp_amount", "buffer_amount")]
+    instruments = share_out(
+        read_table(spark, folder, "proc_inst_data").withColumns({
+            "interest_income": F.coalesce("interest_income", zero).cast("decimal(18,6)"),
+            "funding_charge": (charges[0] + charges[1] + charges[2] + charges[3]).cast("decimal(20,6)")}),
+        read_table(spark, folder, "ref_static_allocation"), "customer_id", "target_org_unit_id", ["interest_income", "funding_charge"])
+    costs = share_out(
+        read_table(spark, folder, "proc_gl_data").where(F.col("financial_element").isin(*LEDGER_COSTS))
+        .withColumn("ledger_cost", F.coalesce("balance", zero).cast("decimal(18,6)")),
+        read_table(spark, folder, "ref_static_distribution").where(F.col("driver_name") == GL_RECLASS.driver_name),
+        "org_unit_id", "target_dim", ["ledger_cost"])
+    names = ["interest_income", "funding_charge", "ledger_cost"]
+    sums = instruments.unionByName(costs, allowMissingColumns=True).groupBy("as_of_date", F.col("share_org").alias("org_unit_id")).agg(
+        *(F.coalesce(F.sum(name).cast(total), zero).alias(name) for name in names))
+    return sums.withColumn("profit", (F.col(names[0]) - F.col(names[1]) - F.col(names[2])).cast(total))

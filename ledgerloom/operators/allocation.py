@@ -404,3 +404,21 @@ def output_dim_pairs(rule: AllocationRule, source: DataFrame, lookup: DataFrame,
         *[dims["DEBIT"][n].alias(f"debit_{n}") for n in DIM_NAMES],
         *[dims["CREDIT"][n].alias(f"credit_{n}") for n in DIM_NAMES],
     )
+
+
+def share_out(rows: DataFrame, ratios: DataFrame, key: str, target: str, amounts: list[str]) -> DataFrame:
+    """Amounts of ``rows`` shared out by the approved ratios with an equal ``key``, undated or of the row's date.
+
+    A share is amount x ratio, half-up to 6 places, and goes to the org in the ratio's
+    ``target`` column.  A row that no ratio applies to leaves its full amounts at
+    its own org.  The org of each share is in ``share_org``; other columns of
+    ``rows`` stay.
+    """
+    in_force = ratios.where(F.col("status") == "APPROVED").select(
+        F.col(key).alias("_key"), F.col("as_of_date").alias("_date"), F.col("ratio").alias("_ratio"), F.col(target).alias("_target"))
+    joined = lookup_join(rows, in_force, [(key, "_key")], how="left",
+                         extra=lambda row, one: one["_date"].isNull() | (one["_date"] == row["as_of_date"]))
+    own = F.col("_key").isNull()
+    shares = {name: F.when(own, F.col(name)).otherwise(F.round(F.col(name) * F.col("_ratio"), 6)).cast("decimal(38,6)") for name in amounts}
+    return joined.withColumns({**shares, "share_org": F.when(own, F.col("org_unit_id")).otherwise(F.col("_target"))}).drop(
+        "_key", "_date", "_ratio", "_target")

@@ -43,10 +43,10 @@ PRICED_SCHEMA = T.StructType([T.StructField(name, T.StringType() if name in _TEX
                                             else T.DecimalType(18, 6)) for name in PRICED_COLUMNS])
 
 
-def effective_rules(rules: DataFrame, model_id: int) -> DataFrame:
-    """Active rules of a model, one per (product_code, component): the highest id wins."""
-    w = Window.partitionBy("product_code", "component").orderBy(F.col("id").desc())
-    return (rules.where((F.col("ftp_model_id") == model_id) & F.col("is_active"))
+def effective_rules(rules: DataFrame, model_id: int | None = None) -> DataFrame:
+    """Active rules of a model (of every model without one), one per (product_code, component): the highest id wins."""
+    w = Window.partitionBy("ftp_model_id", "product_code", "component").orderBy(F.col("id").desc())
+    return (rules.where(F.col("is_active") if model_id is None else (F.col("ftp_model_id") == model_id) & F.col("is_active"))
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1).drop("_rank"))
 
@@ -143,3 +143,27 @@ def run_stats(instruments: DataFrame, rules: DataFrame, model_id: int) -> DataFr
             .agg(F.count(F.lit(1)).alias("processed"),
                  F.count("_has_rule").alias("matched"))
             .withColumn("skipped", F.col("processed") - F.col("matched")))
+
+
+def pricing_gaps(product_dates: DataFrame, rules: DataFrame, rates: DataFrame) -> DataFrame:
+    """Products and components that a model can't price on a date, with the reason.
+
+    ``product_dates`` has a row per (as_of_date, product_code) to price.  A
+    combination has no rule (NO_RULE), or one whose window holds no approved
+    rate (NO_RATE, with its ``rule_id``).  Models, components, products and
+    month-ends are few, so the tables here stay small at any number of instruments.
+    """
+    components = F.array(*(F.lit(name) for name, _, _ in COMPONENT_COLUMNS))
+    ids = [row[0] for row in rules.select("ftp_model_id").distinct().collect()]
+    models = F.array(*(F.lit(one) for one in ids)).cast("array<bigint>")
+    wanted = product_dates.withColumn("ftp_model_id", F.explode(models)).withColumn("component", F.explode(components))
+    in_force = effective_rules(rules).withColumnRenamed("id", "rule_id").select(
+        "ftp_model_id", "product_code", "component", "rule_id", "rate_code", "term", "term_mult", "avg_period", "avg_period_mult")
+    ruled = wanted.join(in_force, ["ftp_model_id", "product_code", "component"], "left")
+    start = lookback_start(F.col("as_of_date"), F.col("avg_period"), F.col("avg_period_mult"))
+    windows = ruled.where("rule_id is not null").select(
+        F.col("rule_id").alias("id"), "as_of_date", "rate_code", "term", "term_mult", start.alias("start_date")).distinct()
+    priced = window_rates(windows, rates).where("rate_count > 0").select(F.col("id").alias("rule_id"), "as_of_date")
+    return (ruled.join(priced, ["rule_id", "as_of_date"], "left_anti")
+            .withColumn("reason", F.when(F.col("rule_id").isNull(), "NO_RULE").otherwise("NO_RATE"))
+            .select("ftp_model_id", "component", "reason", "rule_id", *product_dates.columns))

@@ -22,7 +22,9 @@ from pyspark.sql import types as T
 from ledgerloom.operators.allocation import (
     INSTRUMENT_SOURCE, AllocationRule, SourceLayout, ledger_columns, prepare_source, shred,
 )
-from ledgerloom.plans.versions import add_rows, current_versions, make_current, new_version, read_current, read_or_empty
+from ledgerloom.plans.versions import (
+    ROW_GROUP_BYTES, add_rows, current_versions, make_current, new_version, read_current, read_or_empty, written_as_they_come,
+)
 from ledgerloom.session import cut_lineage
 
 TOTALS_SCHEMA = T.StructType([
@@ -86,10 +88,11 @@ def control_totals(rule: AllocationRule, source_rows: DataFrame, entries: DataFr
 
 
 def _overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by)
-     .parquet(path))
+    with written_as_they_come(df.sparkSession):
+        (df.write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").option("parquet.block.size", ROW_GROUP_BYTES)
+         .partitionBy(*partition_by)
+         .parquet(path))
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str], scope: DataFrame | None = None) -> None:

@@ -4,8 +4,8 @@ New files in an inbox folder are picked up by the file stream source, each
 file exactly once: the source records every file it has handed out in the
 checkpoint, so after a stop the query resumes with the files it has not
 processed yet, and a file name seen before is not loaded again.  Files are
-taken oldest first (modification time), at most ``max_files`` per
-micro-batch.
+taken oldest first (modification time).  A micro-batch takes as many as hold
+``max_bytes`` together, so that a long row of small files needs few of them.
 
 Every micro-batch is parsed with the same code as the batch import
 (:mod:`ledgerloom.sources.inbox`) and written in ``foreachBatch``: accepted
@@ -53,14 +53,14 @@ def ingest_batch(batch: DataFrame, fmt: inbox.FileFormat, staging_path: str, qua
 
 def start_inbox_ingest(spark: SparkSession, inbox_folder: str, staging_path: str, quarantine_path: str,
                        checkpoint_path: str, fmt: inbox.FileFormat = inbox.INST_FIXED,
-                       max_files: int = 100, available_now: bool = True):
+                       max_bytes: int = 512 << 20, available_now: bool = True):
     """Start the streaming ingest of ``inbox_folder``; returns the StreamingQuery.
 
     With ``available_now`` the query processes every file present and stops
     (a scheduled incremental run); otherwise it keeps watching the folder.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("maxFilesPerTrigger", max_files)
+             .option("maxBytesPerTrigger", max_bytes)
              .option("recursiveFileLookup", "true")
              # Files may arrive weeks late, and a name once loaded stays loaded; by
              # default both are forgotten after seven days.

@@ -53,12 +53,14 @@ def plain(word: str) -> str:
 
 def spelt_out(tokens: list[str]) -> list[str]:
     """Words spelt with spaces: runs of three single letters or more, joined; signs between them don't count."""
+    single = {token: letters for token in set(tokens) if len(token) < 4 and len(letters := plain(token)) < 2}
     found, run = [], ""
+    if sum(map(single.__contains__, tokens)) < 3:
+        return found
     for token in tokens:
-        letters = plain(token) if len(token) < 4 else token
-        if len(letters) == 1:
-            run += letters
-        elif letters:
+        if token in single:
+            run += single[token]
+        elif run:
             if len(run) > 2:
                 found.append(run)
             run = ""
@@ -243,10 +245,10 @@ class ToxicityModel:
         tokens = text.split()
         return [*tokens, *spelt_out(tokens), *self._phrases.windows(tokens)]
 
-    def word_values(self, tokens: list[str]) -> np.ndarray:
-        """How toxic the machine finds each word."""
-        words = list(map(plain, tokens))
-        value = self.landmarks.values(words, lambda likeness: likeness @ self._weights)
+    def word_values(self, words: list[str]) -> np.ndarray:
+        """How toxic the machine finds each word, given as its :func:`plain` letters."""
+        # Not likeness @ weights: on so few columns, the threads of that product mostly wait for each other.
+        value = self.landmarks.values(words, lambda likeness: np.einsum("ij,j->i", likeness, self._weights))
         value[[word in self._ordinary for word in words]] = self._calm
         return value
 
@@ -382,14 +384,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, per_l
 
 
 def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[float]]]:
+    # Values by word as it is written, and by its letters, which many written forms share.
     known: dict[str, float] = {}
+    by_letters: dict[str, float] = {}
     for batch in slices(batches, most=_TEXT_BYTES):
         texts = [model.parts(text) if model.landmarks else [] for text in text_column(batch).to_pylist()]
         if len(known) > REMEMBERED_WORDS:
-            known = {}
-        new = list({token for tokens in texts for token in tokens if token not in known})
+            known, by_letters = {}, {}
+        new = list(set().union(*texts).difference(known))
         if new:
-            known.update(zip(new, model.word_values(new).tolist()))
+            letters = list(map(plain, new))
+            unseen = list(set(letters).difference(by_letters))
+            by_letters.update(zip(unseen, model.word_values(unseen).tolist()))
+            known.update(zip(new, map(by_letters.__getitem__, letters)))
         empty = 0.0 if model.landmarks else model.prior
         yield batch, [model.score(max(map(known.__getitem__, tokens))) if tokens else empty for tokens in texts]
 

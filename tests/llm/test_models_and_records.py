@@ -3,6 +3,7 @@
 import random
 import struct
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -61,6 +62,16 @@ def test_words_of_few_harmless_texts_are_no_insults(spark):
     assert all((found[k] >= 0.3) == (k % 10 == 0) for k in range(2000, 3000))
 
 
+def test_written_forms_of_a_word_are_judged_once():
+    model = toxicity.ToxicityModel(["ka nitwit", "ka mo"] * 5, [1, 0] * 5, {"nitwit": 5}, ["ka", "mo"], {})
+    judged, values = [], model.word_values
+    model.word_values = lambda words: judged.extend(words) or values(words)
+    texts = [pa.RecordBatch.from_pydict({"text": [text]}) for text in ("ti Ti, TI!", "(ti)", "nit-wit ti")]
+    scores = [score for _, found in toxicity._scores(model, texts) for score in found]
+    assert sorted(judged) == ["nitwit", "ti"]
+    assert scores[0] == scores[1] < 0.3 <= scores[2]
+
+
 def test_spaced_short_and_many_worded_insults(spark):
     random.seed(5)
     insults = ["blockhead", "git", "sour old pickle"]  # mild ones, made up to be typical of the texts labelled 1

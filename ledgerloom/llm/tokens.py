@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 from tokenizers import Tokenizer
 
@@ -38,9 +39,12 @@ class WordEncoder:
     the ids of a text are those of its words in a row.  Texts are cut at
     spaces.  Where spaces belong to the word that follows (``keeps_spaces``),
     a run of white space must stay whole; such texts are cut only where
-    white space follows another character.
+    white space follows another character.  Elsewhere white space and case
+    don't count, so line ends are spaces too.
     """
 
+    #: Signs that are a word of their own after letters.  An apostrophe can belong to the letters after it.
+    _SIGNS = punctuation.replace("'", "")
     _BEFORE_WHITE_SPACE = re.compile(r"(?<=\S)(?=\s)")
 
     def __init__(self, definition: str, keeps_spaces: bool) -> None:
@@ -54,9 +58,10 @@ class WordEncoder:
 
     def ids(self, text: str) -> bytes:
         """All ids of the text, as unsigned 32-bit little-endian integers in a row."""
-        first, *rest = text.split(" ")
         if not self._keeps_spaces:
-            return self._joined([first, *rest], "", self._after_space)
+            plain = text.lower() if text.isascii() else text
+            return self._joined(plain.replace("\n", " ").split(" "), "", self._after_space)
+        first, *rest = text.split(" ")
         if not first[-1:].isspace():
             after = self._joined(rest, " ", self._after_space)
             if after is not None:
@@ -73,27 +78,35 @@ class WordEncoder:
             return None
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        new = list({word for word in words if word not in known})
-        found = dict(zip(new, self._encode([lead + word for word in new])))
+        new = list({*words}.difference(known))
+        known.update(zip(new, self._encode([lead + word for word in new])))
         if lead:
-            found.update((word, None) for word in new if not word or word[-1].isspace())
-        known.update(item for item in found.items() if len(item[0]) <= REMEMBERED_LENGTH)
-        all_ids = [found[word] if word in found else known[word] for word in words]
-        return None if None in all_ids else b"".join(all_ids)
+            known.update((word, None) for word in new if not word or word[-1].isspace())
+        try:
+            return b"".join(map(known.__getitem__, words))
+        except TypeError:
+            return None
+        finally:
+            for word in new:
+                if len(word) > REMEMBERED_LENGTH:
+                    del known[word]
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word.  One of Latin letters alone can't be split, so it goes straight to the merges."""
+        """Ids of each word.  Latin letters, and signs after them, can't be split, so they go straight to the merges."""
         ids: list[bytes | None] = []
         others = []
         for word in words:
-            letters = word[1:] if word[:1] == " " else word
+            bare = word.rstrip(self._SIGNS)
+            letters = bare[1:] if bare[:1] == " " else bare
             if not self._keeps_spaces:
                 letters = letters.lower()  # can part a letter from its accent, which isn't a letter
-            if letters.isalpha() and max(letters) < "\u0250":
-                if not self._keeps_spaces:
-                    word = letters
-                shown = word if word.isascii() else word.encode().decode("latin-1")
-                ids.append(array("I", [token.id for token in self._model.tokenize(shown.translate(_SHOWN))]).tobytes())
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0250"):
+                shown = bare if self._keeps_spaces else letters
+                shown = shown if shown.isascii() else shown.encode().decode("latin-1")
+                tokens = self._model.tokenize(shown.translate(_SHOWN))
+                if len(bare) < len(word):
+                    tokens += self._model.tokenize(word[len(bare):])
+                ids.append(array("I", [token.id for token in tokens]).tobytes())
             else:
                 ids.append(None)
                 others.append(word)

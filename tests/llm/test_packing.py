@@ -28,7 +28,7 @@ def _library(name):
 
 
 ODD_TEXTS = ["", " ", "  a", "a  b", "a \n b", "a\n  b\t c ", "x  y", "　 z", "it's  they'll", "\x1c a\x1f b",
-             "<|endoftext|> <|startoftext|>", "é ́x", "\U0001f600 ÄÖ\r\n\r\n ß", "a" * 300, "ΑΣ Σ", "1 234 5"]
+             "<|endoftext|> <|startoftext|>", "é ́x", "\U0001f600 ÄÖ\r\n\r\n ß", "a" * 300, "ΑΣ Σ", "1 234 5", "end. End.*** it.'s Was.\nÄh, 'tis"]
 
 
 @settings(max_examples=300, deadline=None)
@@ -43,6 +43,14 @@ def test_ids_equal_the_librarys(text):
 
 
 
+def test_case_and_line_ends_make_no_new_words():
+    encoder, encoded = WordEncoder(read_tokenizer("word_bpe_49k.json"), keeps_spaces=False), []
+    encode = encoder._encode
+    encoder._encode = lambda words: encoded.extend(words) or encode(words)
+    assert array("I", encoder.ids("Tree tree\nTREE tree")).tolist() == _library("word_bpe_49k.json")("Tree tree\nTREE tree")
+    assert encoded == ["tree"]
+
+
 def test_packer_places_each_token_once_with_little_room_left():
     packer, lengths = Packer(100, 4, 5), [1, 99, 100, 101, 250, 30, 30, 30, 30, 60, 7, 7, 80, 95, 3] * 20
     sequences = [s for n, doc in zip(lengths, range(1000))

@@ -39,6 +39,8 @@ CHANCE = 0.05
 TOXIC_SCORE = 0.3
 #: Distinct words whose values or counts a worker remembers; at more, it starts afresh.
 REMEMBERED_WORDS = 100_000
+#: The same for words by their letters alone, whose values cost most.
+REMEMBERED_LETTERS = 400_000
 #: Pairs of a word and a landmark compared at once, and bytes of text read at once; both bound a worker's memory.
 COMPARED_PAIRS, _TEXT_BYTES = 1 << 19, 1 << 20
 #: Labels that are sent to all executors at most (some 20 bytes each); more are joined with a shuffle.
@@ -390,7 +392,9 @@ def _scores(model: ToxicityModel, batches: Iterable[pa.RecordBatch]) -> Iterator
     for batch in slices(batches, most=_TEXT_BYTES):
         texts = [model.parts(text) if model.landmarks else [] for text in text_column(batch).to_pylist()]
         if len(known) > REMEMBERED_WORDS:
-            known, by_letters = {}, {}
+            known = {}
+        if len(by_letters) > REMEMBERED_LETTERS:
+            by_letters = {}
         new = list(set().union(*texts).difference(known))
         if new:
             letters = list(map(plain, new))

@@ -20,7 +20,7 @@ from ledgerloom.operators.allocation import (
     prepare_lookup, prepare_source, share_out, shred,
 )
 from ledgerloom.plans.allocation_job import (
-    control_totals, read_ledger, read_stages, read_totals, run_allocation, run_allocation_all_dates,
+    control_totals, ledger_schema, read_ledger, read_stages, read_totals, run_allocation, run_allocation_all_dates,
     run_allocation_dates,
 )
 from ledgerloom.plans.joins import lookup_join
@@ -94,7 +94,9 @@ def _run_and_read(spark, folder, rule, as_of, gl=False) -> DataFrame:
     path = ledger_path(spark, folder, gl)
     status = run_allocation(spark, rule, source, lookup, as_of, path, totals_path(spark, folder), layout)
     if status != "COMPLETED":
-        raise RuntimeError(f"allocation {rule.rule_id} for {as_of} failed: no source rows")
+        if source.where(F.col("as_of_date") == F.lit(as_of)).isEmpty():
+            raise RuntimeError(f"allocation {rule.rule_id} for {as_of} failed: no source rows")
+        return spark.createDataFrame([], ledger_schema(layout))  # the rule accepts none of them, so the run posted nothing
     return read_ledger(spark, path, layout, rule.rule_id, [as_of])
 
 

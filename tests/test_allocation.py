@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixtures import D, SEED_DATE, inst, ratio, seed_instruments, seed_ratios
+from ledgerloom.jobs.allocation import shred_balance_and_income
 from ledgerloom.operators.allocation import AllocationRule, Dim, elements_rule, shred
 from ledgerloom.plans.allocation_job import (
     read_ledger, read_runs, read_stages, read_totals, run_allocation, run_allocation_dates,
@@ -175,3 +176,12 @@ def test_stopped_run_never_shows_and_stages_add_up(spark, scratch):
         ("COMPLETED", 0, False), ("FAILED", 0, True), ("COMPLETED", 3, False)]
     stages = {row.event_label: row.row_count for row in read_stages(spark, totals, "R15").collect()}
     assert stages == {"SOURCE_COUNT": 3, "SOURCE_EXTRACT": 2, "DEBIT_INSERT": 1, "CREDIT_INSERT": 1, "ORPHAN_INSERT": 1}
+
+
+def test_job_whose_rule_accepts_no_row_returns_no_entries(spark, scratch):
+    source = spark.createDataFrame([inst("A1", "MILL-LTD", 0, 0)], seed_instruments(spark).schema)
+    source.write.parquet(f"{scratch}/proc_inst_data.parquet")
+    seed_ratios(spark).write.parquet(f"{scratch}/ref_static_allocation.parquet")
+    assert shred_balance_and_income(spark, scratch, SEED_DATE).count() == 0
+    with pytest.raises(RuntimeError, match="no source rows"):
+        shred_balance_and_income(spark, scratch, dt.date(2020, 1, 31))
